@@ -28,4 +28,5 @@ def dedupe_archive_replays(archive: DataFrame) -> DataFrame:
     its measured size is under the broadcast threshold and shuffles otherwise.
     """
     keep = surviving_batch_keys(archive)
-    return archive.join(keep, on=["batch_time", "batch_key"], how="left_semi")
+    kept = archive.join(keep, on=["batch_time", "batch_key"], how="left_semi")
+    return kept.select(*archive.columns)

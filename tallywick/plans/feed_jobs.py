@@ -18,6 +18,32 @@ from tallywick.session import use_utc
 from tallywick.sources.feed import read_feed
 
 
+# Reference SQL over the tables registered as views under their names
+# (timestamps are UTC).  Batch ends: epoch microseconds rounded down to the
+# interval, plus one interval.
+ASSIGN_FEED_BATCHES_SQL = """
+SELECT feed_offset, arrival_ts,
+       make_timestamp((epoch_us(arrival_ts) // 20000000 + 1) * 20000000) AS batch_time,
+       strftime(make_timestamp((epoch_us(arrival_ts) // 20000000 + 1) * 20000000), '%Y-%m-%d %H:%M:%S') AS batch_text
+FROM incident_feed
+"""
+DEDUPE_REDELIVERED_MESSAGES_SQL = """
+SELECT DISTINCT ON (feed_offset) feed_offset, channel, stream_key, file_name, arrival_ts, payload
+FROM incident_feed
+"""
+PRODUCER_KEY_COUNTS_SQL = """
+SELECT channel, stream_key, count(*) AS messages, count(DISTINCT feed_offset) AS offsets
+FROM incident_feed GROUP BY channel, stream_key
+"""
+PREVIEW_BATCH_LINES_SQL = """
+SELECT batch_text, CAST(position AS INTEGER) AS position, feed_offset, payload FROM (
+  SELECT strftime(make_timestamp((epoch_us(arrival_ts) // 20000000 + 1) * 20000000), '%Y-%m-%d %H:%M:%S') AS batch_text,
+         row_number() OVER (PARTITION BY epoch_us(arrival_ts) // 20000000 ORDER BY feed_offset) AS position,
+         feed_offset, payload
+  FROM incident_feed)
+WHERE position <= 10
+"""
+
 def _flagged(spark: SparkSession, tables_dir: str, channel: str | None = None) -> DataFrame:
     use_utc(spark)
     return flag_messages(read_feed(spark, tables_dir, channel))

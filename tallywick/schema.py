@@ -101,3 +101,15 @@ KEYED_METRICS = (STATE, PLACE)
 # Default processing interval of the stream, in seconds.
 DEFAULT_BATCH_SECONDS = 20
 DEFAULT_TOP_N = 10
+
+# Running totals in long form (one store for both keyed metrics) and per table.
+LONG_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.StringType(), True),
+        T.StructField("name", T.StringType(), True),
+        T.StructField("quantity", T.LongType(), True),
+    ]
+)
+NAME_TOTALS_SCHEMA = T.StructType(
+    [T.StructField("name", T.StringType(), True), T.StructField("quantity", T.LongType(), True)]
+)
