@@ -87,6 +87,9 @@ def backfill_archive_from_csv(
     records = decode_export(spark, tables_dir).withColumn(
         "batch_time", F.to_timestamp(F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")))
     )
-    write_archive(archive_rows(records, F.lit(key)), root)
+    # The whole export is one batch: spread it over as many writers as the
+    # session has shuffle partitions.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_archive(archive_rows(records, F.lit(key)), root, files_per_batch=writers)
     stored = keep_partitions(read_archive(spark, root), ts.strftime("%Y-%m-%d"), ts.strftime("%Y-%m-%d"), [ts.hour])
     return stored.where(F.col("batch_key") == key)

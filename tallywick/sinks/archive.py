@@ -38,16 +38,26 @@ def archive_rows(records: DataFrame, batch_key: Column) -> DataFrame:
     )
 
 
-def write_archive(rows: DataFrame, root: str) -> None:
-    """Write archive rows, replacing only the partitions present in ``rows``.
-
-    The rebalance hint lets adaptive execution size the files: a large batch
-    is split over several tasks, small ones are merged, instead of one task
-    per partition value.
+def spread_by_batch(rows: DataFrame, files_per_batch: int = 1, extra: list[str] | None = None) -> DataFrame:
+    """Hash-partition rows by batch partition (plus a salt) before a partitioned write.
+
+    Tasks are sized by the number of batch folders, not by bytes: a
+    micro-batch replaying a week holds tens of thousands of small batches and
+    would otherwise be packed into a single writing task.  ``files_per_batch``
+    spreads one large batch (a backfill) over several tasks; the salt is a
+    hash of the row, so a retried task sees the same rows.
     """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) for c in PARTITION_COLUMNS + (extra or [])]
+    if files_per_batch > 1:
+        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_batch)))
+    return rows.repartition(n, *cols)
+
+
+def write_archive(rows: DataFrame, root: str, files_per_batch: int = 1) -> None:
+    """Write archive rows, replacing only the partitions present in ``rows``."""
     (
-        rows.select(*ARCHIVE_COLUMNS)
-        .hint("rebalance", *PARTITION_COLUMNS)
+        spread_by_batch(rows.select(*ARCHIVE_COLUMNS), files_per_batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)

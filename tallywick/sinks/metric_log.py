@@ -1,0 +1,58 @@
+"""The metric log: per-batch metric rows in long form, partitioned by date and hour.
+
+Rows are ``metric``, ``batch_time``, ``position``, ``name`` and ``quantity``.
+An hour's rows are always written together, replacing that hour's
+partition, so recomputing a batch (after late rows or a replay) leaves one
+copy.  An hour holds 180 batches of 20 seconds: one folder per hour keeps
+files few without making a rewrite costly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from tallywick.functions.batches import batch_date, batch_hour, batch_text
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.StringType(), True),
+        T.StructField("batch_time", T.TimestampType(), True),
+        T.StructField("position", T.IntegerType(), True),
+        T.StructField("name", T.StringType(), True),
+        T.StructField("quantity", T.LongType(), True),
+        T.StructField("batch_date", T.StringType(), True),
+        T.StructField("batch_hour", T.IntegerType(), True),
+    ]
+)
+
+
+def write_log(rows: DataFrame, root: str) -> None:
+    """Replace the date-hour partitions present in ``rows``; they must hold every batch of those hours."""
+    out = rows.select(
+        "metric",
+        "batch_time",
+        F.col("position").cast("int").alias("position"),
+        "name",
+        F.col("quantity").cast("bigint").alias("quantity"),
+        batch_date("batch_time").alias("batch_date"),
+        batch_hour("batch_time").alias("batch_hour"),
+    )
+    (
+        out.repartition("batch_date", "batch_hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_date", "batch_hour")
+        .parquet(root)
+    )
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log as ``metric``, ``batch_text``, ``position``, ``name``, ``quantity``."""
+    try:
+        df = spark.read.schema(LOG_SCHEMA).parquet(root)
+    except AnalysisException:
+        df = spark.createDataFrame([], LOG_SCHEMA)
+    return df.select("metric", batch_text("batch_time").alias("batch_text"), "position", "name", "quantity")

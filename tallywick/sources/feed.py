@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.schema import FEED_COLUMNS, FEED_SCHEMA
-from tallywick.sources.tables import read_table, table_path
+from tallywick.sources.tables import is_directory, read_table, table_path
 
 
 def read_feed(spark: SparkSession, tables_dir: str, channel: str | None = None) -> DataFrame:
@@ -24,22 +24,34 @@ def stream_feed(
     path: str,
     channel: str | None = None,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """A stored feed folder read as a stream: each new Parquet file is new input.
+    """A feed folder read as a stream: each new Parquet file is new input.
 
     The schema is declared, never inferred, so the stream starts without
-    listing or sampling the data.
+    listing or sampling the data.  ``file_glob`` picks files by name.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     feed = reader.parquet(path).select(*FEED_COLUMNS)
     return feed.where(F.col("channel") == channel) if channel else feed
 
 
-def stream_stored_feed(spark: SparkSession, tables_dir: str, channel: str | None = None) -> DataFrame:
-    """The stored ``incident_feed`` table of ``tables_dir`` as a stream."""
-    return stream_feed(spark, table_path(tables_dir, "incident_feed"), channel)
+def stream_stored_feed(
+    spark: SparkSession, tables_dir: str, channel: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The stored ``incident_feed`` table of ``tables_dir`` as a stream.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is streamed from its folder, picked by name.
+    """
+    path = table_path(tables_dir, "incident_feed")
+    if is_directory(spark, path):
+        return stream_feed(spark, path, channel, max_files_per_trigger)
+    return stream_feed(spark, tables_dir, channel, max_files_per_trigger, file_glob="incident_feed.parquet")
 
 
 def stream_messages(

@@ -11,3 +11,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Is ``path`` a folder, on whatever file system it names?"""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
