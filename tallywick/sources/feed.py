@@ -87,8 +87,9 @@ def stream_json_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     """Lines of the JSON files in a watched folder, as a feed on the ``files`` channel.
 
     Files already in the folder are read as well as new ones.  Each line is
-    one message, kept as raw text so that bad lines can be set aside.  The
-    arrival time is the time the micro-batch runs.
+    one message, kept as raw text so that bad lines can be set aside.  A
+    file's arrival time is the time it landed in the folder: its
+    modification time.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
@@ -98,7 +99,7 @@ def stream_json_files(spark: SparkSession, folder: str, max_files_per_trigger: i
         F.lit(None).cast("bigint").alias("feed_offset"),
         F.lit("files").alias("channel"),
         F.lit(None).cast("string").alias("stream_key"),
-        F.input_file_name().alias("file_name"),
-        F.current_timestamp().alias("arrival_ts"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
         F.col("value").alias("payload"),
     )
