@@ -19,9 +19,11 @@ def flag_messages(feed: DataFrame, payload: str = "payload") -> DataFrame:
     Fields are null on rows that do not decode.
     """
     parsed = parse_payload(F.col(payload))
-    # The parse is an expensive expression referenced many times below;
-    # Catalyst keeps it in its own projection and evaluates it once per row.
-    return feed.select(*[F.col(c) for c in feed.columns], parsed.alias("_parsed")).select(
+    # The parse is evaluated once per row inside a one-element explode: a
+    # filter on the decoded flag cannot be pushed below a generator, so the
+    # optimizer cannot copy the parse into the filter and run it twice.
+    once = feed.select(*[F.col(c) for c in feed.columns], F.explode(F.array(parsed)).alias("_parsed"))
+    return once.select(
         *[F.col(c) for c in feed.columns],
         *record_fields(F.col("_parsed")),
         decodes(F.col("_parsed"), F.col(payload)).alias(DECODED_FLAG),
