@@ -11,14 +11,19 @@ vocabulary, whatever the record volume.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _OUT_SCHEMA = "batch_time timestamp, position int, name string, quantity bigint"
 
+# The pandas functions below run in Python workers.  Shipping this module by
+# value lets them run where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _order(item):
     name, q = item

@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections import Counter
 
 import duckdb
@@ -129,13 +130,18 @@ def test_stream_equals_table_across_micro_batches_and_restarts(spark, tmp_dir):
     os.makedirs(watched)
     root, checkpoint = f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"
     config = PipelineConfig(accumulate=False)
+    def deliver(names):
+        # The file source takes files oldest first: stamp them in offset order.
+        for f in names:
+            shutil.copy(f"{src}/{f}", f"{watched}/{f}")
+            stamp = 1_700_000_000 + files.index(f)
+            os.utime(f"{watched}/{f}", (stamp, stamp))
+
     # First run sees two files, one per micro-batch; then the job stops.
-    for f in files[:2]:
-        os.link(f"{src}/{f}", f"{watched}/{f}")
+    deliver(files[:2])
     run_to_end(stream_feed(spark, watched, "kinesis", max_files_per_trigger=1), root, checkpoint, config)
     # The restart picks up the rest from the checkpoint.
-    for f in files[2:]:
-        os.link(f"{src}/{f}", f"{watched}/{f}")
+    deliver(files[2:])
     run_to_end(stream_feed(spark, watched, "kinesis", max_files_per_trigger=1), root, checkpoint, config)
     assert rows_of(read_metric_log(spark, root)) == expected_log(folder)
     # Replaying the last micro-batch, as after a crash before its commit, leaves one copy.
