@@ -32,7 +32,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=90, short_segment=2)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tallywick.llm.blocks import BASE, mix, shingle_sets, stored, text_blocks
 from tallywick.llm.components import connected_components
 
-# What one segment of one or two shingles costs, in index entries: unrelated documents may share it.
+# What a short segment, which unrelated documents may share, costs in index entries.
 SHORT_SEGMENT_COST = 10
+SKETCH_BITS = 256
 
 
 def size_bands(percent: int, up_to: int) -> list[int]:
@@ -36,9 +37,10 @@ def size_bands(percent: int, up_to: int) -> list[int]:
     return starts
 
 
-def allocation(percent: int, largest: int) -> tuple[int, int, int]:
-    """(segments, those with one-deletion neighbourhoods, empty segments that may be skipped) for sets up to ``largest``.
+def allocation(percent: int, largest: int, short: int) -> tuple[int, int, int]:
+    """(segments, those with one-deletion neighbourhoods, plain segments that may be skipped) for sets up to ``largest``.
 
+    Segments of at most ``short`` shingles are skipped unless a set has too many of them.
     Linked sets differ in at most h shingles.  A plain segment misses a pair
     only if it holds one of them, a one-deletion segment only if it holds two;
     so segments + deletion segments - skipped >= h + 1 loses no pair.
@@ -50,18 +52,24 @@ def allocation(percent: int, largest: int) -> tuple[int, int, int]:
         skipped = 0
         for _ in range(8):
             m = max(deleting, h + 1 + skipped - deleting, 1)
-            mean = largest / m
-            empties = (m - deleting) * math.exp(-mean)
-            skipped = math.ceil(empties + 3 * math.sqrt(empties)) if empties > 0.001 else 0
+            few = (m - deleting) * _short_share(largest / m, short)
+            skipped = math.ceil(few + 3 * math.sqrt(few)) if few > 0.001 else 0
+            if skipped > h + 1:
+                break
         m = max(deleting, h + 1 + skipped - deleting, 1)
         mean = largest / m
-        short = math.exp(-mean) * (mean + mean * mean / 2)
-        cost = (m - deleting) * (1 + SHORT_SEGMENT_COST * short) + deleting * (1 + mean)
+        shared = _short_share(mean, short)
+        cost = (m - deleting) * (1 + SHORT_SEGMENT_COST * shared) + deleting * (1 + mean)
         if best is None or cost < best[0]:
             best = (cost, m, deleting, skipped)
     return best[1:]
 
 
+def _short_share(mean: float, short: int) -> float:
+    """The share of short segments if segments hold ``mean`` shingles on average."""
+    return math.exp(-mean) * sum(mean**k / math.factorial(k) for k in range(short + 1))
+
+
 def set_names(at: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """A 64-bit name for each set, the same for equal sets."""
     total = np.zeros(len(tokens) + 1, np.uint64)
@@ -69,7 +77,18 @@ def set_names(at: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64))
 
 
-def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, known: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def parity_sketches(at: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits for each set, as columns of 64: each shingle flips one.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    bit = (mix(tokens) >> np.uint64(20)).astype(np.int64) % SKETCH_BITS
+    odd = (np.bincount(doc * SKETCH_BITS + bit, minlength=(len(at) - 1) * SKETCH_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(-1, SKETCH_BITS // 64)
+
+
+def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, short: int, known: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(set, key, deletion): the index entries of each set in its own size band (``up`` 0) or in the next (1).
 
     ``known`` keeps the allocations from call to call.
@@ -81,7 +100,7 @@ def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, know
     for b in np.unique(band[sizes > 0]):
         last = int(starts[b]) * 100 // percent
         if 2 * last * (100 - percent) // (100 + percent) > 0:  # else only equal sets are linked
-            plans[b] = known[last] = known.get(last) or allocation(percent, last)
+            plans[b] = known[last] = known.get(last) or allocation(percent, last, short)
     m, deleting, skipped = (plans[band] * (sizes > 0)[:, None]).T
     first = np.concatenate([[0], np.cumsum(m)])
     doc = np.repeat(np.arange(len(sizes)), sizes)
@@ -94,9 +113,9 @@ def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, know
     owner = np.repeat(np.arange(len(sizes)), m)
     number = np.arange(first[-1]) - first[owner]
     place = mix((band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64))
-    empty = (np.bincount(slot, minlength=first[-1]) == 0) & (number >= deleting[owner])
-    few = np.bincount(owner[empty], minlength=len(sizes)) <= skipped
-    plain = np.flatnonzero(~(empty & few[owner]))
+    common = (np.bincount(slot, minlength=first[-1]) <= short) & (number >= deleting[owner])
+    few = np.bincount(owner[common], minlength=len(sizes)) <= skipped
+    plain = np.flatnonzero(~(common & few[owner]))
     less = np.flatnonzero(slot - first[doc] < deleting[doc])
     return (
         np.concatenate([owner[plain], doc[less]]),
@@ -105,7 +124,7 @@ def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, know
     )
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80, short_segment: int = 0) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents`` (doc_id, text).
 
     Two documents are linked when 100 * shared shingles >= percent * all
@@ -119,24 +138,30 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     or none are judged by their texts like any others.
     """
     texts = documents.select("doc_id", "text")
-    members = stored(texts.mapInArrow(_members(shingle_words), "doc_id long, n_shingles long, node long"), "set-members")
-    entries = texts.select("text").mapInArrow(_entries(shingle_words, percent), "key long, node long, tag long")
+    members = stored(texts.mapInArrow(_members(shingle_words), "doc_id long, n_shingles long, node long, sketch array<long>"), "set-members")
+    entries = texts.select("text").mapInArrow(_entries(shingle_words, percent, short_segment), "key long, node long, tag long")
     same_key = W.partitionBy("key")
+    sketches = members.groupBy("node").agg(F.first("sketch").alias("sketch"))
     shared = stored(
         entries.withColumn("low", F.min("node").over(same_key))
         .withColumn("high", F.max("node").over(same_key))
         .where("low < high")
-        .selectExpr("key", "node", "tag & 3 AS role", "tag >> 2 AS size"),
+        .selectExpr("key", "node", "tag & 3 AS role", "tag >> 2 AS size")
+        .join(sketches, "node"),
         "shared-segments",
     )
     # A pair counts only if one of the two has the segment whole, and one is in its own size band.
     heads = (
         shared.groupBy("key")
-        .agg(F.min(F.struct("role", "node", "size")).alias("head"), F.min(F.expr("role & 1")).alias("d"), F.min(F.expr("role & 2")).alias("u"))
+        .agg(F.min(F.struct("role", "node", "size", "sketch")).alias("head"), F.min(F.expr("role & 1")).alias("d"), F.min(F.expr("role & 2")).alias("u"))
         .where("d = 0 AND u = 0")
-        .selectExpr("key", "head.node AS other", "head.size AS other_size")
+        .selectExpr("key", "head.node AS other", "head.size AS other_size", "head.sketch AS other_sketch")
+    )
+    flipped = " + ".join(f"bit_count(sketch[{k}] ^ other_sketch[{k}])" for k in range(SKETCH_BITS // 64))
+    near = (
+        f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
+        f" AND ({flipped}) * {100 + percent} <= (size + other_size) * {100 - percent}"
     )
-    near = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
     pair = ["least(node, other) AS a", "greatest(node, other) AS b"]
     first_pairs = stored(shared.join(heads, "key").where(f"node <> other AND {near}").selectExpr(*pair).distinct(), "first-pairs")
     links = _linked(first_pairs, texts, members, shingle_words, percent)
@@ -150,7 +175,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         .selectExpr("key", "head.component AS main")
     )
     open_rows = stored(labelled.join(mixed, "key"), "open-segments")
-    others = open_rows.selectExpr("key", "node AS other", "role AS other_role", "size AS other_size", "component AS other_component")
+    others = open_rows.selectExpr("key", "node AS other", "role AS other_role", "size AS other_size", "sketch AS other_sketch", "component AS other_component")
     more_pairs = (
         open_rows.where("component <> main")
         .join(others, "key")
@@ -164,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         joined = reached.selectExpr("node AS a", "component AS b").unionByName(more_links)
         reached = connected_components(joined)
 
-    named = members.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = members.drop("sketch").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id")
@@ -193,21 +218,26 @@ def _members(shingle_words: int):
         for block in text_blocks(batches):
             at, tokens = shingle_sets(block.column("text"), shingle_words)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").cast(pa.int64()), pa.array(np.diff(at)), pa.array(set_names(at, tokens).view(np.int64))],
-                ["doc_id", "n_shingles", "node"],
+                [
+                    block.column("doc_id").cast(pa.int64()),
+                    pa.array(np.diff(at)),
+                    pa.array(set_names(at, tokens).view(np.int64)),
+                    pa.array(list(parity_sketches(at, tokens)), pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "node", "sketch"],
             )
 
     return run
 
 
-def _entries(shingle_words: int, percent: int):
+def _entries(shingle_words: int, percent: int, short: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
         for block in text_blocks(batches):
             at, tokens = shingle_sets(block.column("text"), shingle_words)
             names, sizes = set_names(at, tokens).view(np.int64), np.diff(at)
             for up in (0, 1):
-                doc, key, deletion = segment_keys(at, tokens, percent, up, known)
+                doc, key, deletion = segment_keys(at, tokens, percent, up, short, known)
                 tag = sizes[doc] * 4 + 2 * up + deletion
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(names[doc]), pa.array(tag)], ["key", "node", "tag"])
 
