@@ -33,7 +33,7 @@ from tallywick.session import new_work_dir
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 # A worker forgets the pieces it has encoded once it knows this many.
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
 
 
 def pack(ids: np.ndarray, width: int) -> np.ndarray:
