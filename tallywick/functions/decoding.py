@@ -23,12 +23,17 @@ from tallywick.schema import INCIDENT_FIELDS
 CORRUPT_FIELD = "_corrupt_record"
 
 _PARSE_SCHEMA = T.StructType(
-    [T.StructField(n, t, True) for n, t in INCIDENT_FIELDS] + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
+    [
+        T.StructField("record", T.StructType([T.StructField(n, t, True) for n, t in INCIDENT_FIELDS]), True),
+        T.StructField("end", T.IntegerType(), True),
+        T.StructField(CORRUPT_FIELD, T.StringType(), True),
+    ]
 )
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
 # The text from_json gives a text field that held a bare NaN token.
 _BARE_NAN_TEXT = '"NaN"'
@@ -37,16 +42,21 @@ _ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """The raw parse: a struct of the 28 fields plus the corrupt-record text."""
+    """The raw parse: the 28 fields as ``record``, ``end`` and the corrupt-record text.
+
+    The payload is parsed as a value inside an object that goes on after it,
+    so text after the payload's own object makes the whole malformed.
+    """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(c, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit('{"record":'), c, F.lit(',"end":1}')), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def decodes(parsed: Column, payload: Column | str) -> Column:
     """True when the payload is a well-formed object whose values fit the schema."""
     c = F.col(payload) if isinstance(payload, str) else payload
     return (
-        parsed.isNotNull()
+        F.coalesce(parsed.getField("end") == 1, F.lit(False))
+        & parsed.getField("record").isNotNull()
         & parsed.getField(CORRUPT_FIELD).isNull()
         & F.coalesce(c.rlike(_ENDS_AS_OBJECT), F.lit(False))
     )
@@ -56,7 +66,7 @@ def record_fields(parsed: Column) -> list[Column]:
     """The 28 fields of a parsed payload, with bare NaN tokens turned into null."""
     out = []
     for name, dtype in INCIDENT_FIELDS:
-        v = parsed.getField(name)
+        v = parsed.getField("record").getField(name)
         if isinstance(dtype, T.StringType):
             v = F.when(v == F.lit(_BARE_NAN_TEXT), F.lit(None).cast("string")).otherwise(v)
         elif isinstance(dtype, T.DoubleType):

@@ -68,7 +68,8 @@ def match_counts(df: DataFrame, group: Sequence[str], require_id: bool, decoded_
     Pass a flagged feed and its ``decoded`` flag to give every group with a
     message a row, 0 when nothing matches.
     """
-    return df.groupBy(*group).agg(F.sum(match_flag(require_id, decoded_flag)).cast("bigint").alias(QUANTITY))
+    total = F.coalesce(F.sum(match_flag(require_id, decoded_flag)), F.lit(0))  # an empty frame without groups still has a row
+    return df.groupBy(*group).agg(total.cast("bigint").alias(QUANTITY))
 
 
 def gun_stolen_rows(matches: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -55,13 +55,9 @@ def quarantine(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def fail_on_bad(flagged: DataFrame) -> DataFrame:
     """Strict mode: raise on the first message that does not decode.
 
-    ``raise_error`` runs inside the executors, so the job fails without a
-    separate pass over the data.
+    ``raise_error`` stands in a filter, which no optimization drops, and runs
+    inside the executors, so the job fails without a separate pass.
     """
-    return flagged.withColumn(
-        "_strict",
-        F.when(
-            ~F.col(DECODED_FLAG),
-            F.raise_error(F.concat(F.lit("message does not decode: offset "), F.col("feed_offset").cast("string"))),
-        ),
-    ).drop("_strict")
+    offset = F.coalesce(F.col("feed_offset").cast("string"), F.lit("unknown"))
+    failure = F.raise_error(F.concat(F.lit("message does not decode: offset "), offset)).cast("boolean")
+    return flagged.where(F.when(F.col(DECODED_FLAG), F.lit(True)).otherwise(failure))

@@ -19,32 +19,33 @@ from tallywick.sources.metric_tables import read_totals
 def batch_counts(spark: SparkSession, tables_dir: str, field: str, batch: str | None) -> DataFrame:
     """Full, uncut counts per exact key of one batch (``yyyy-MM-dd HH:mm:ss``).
 
-    Without a batch, the latest batch with a decoded record is taken; it is
-    found with a scalar subquery, so nothing is collected to the driver.
+    Without a batch, the latest one is taken.  The batch's arrival times are a
+    filter on the scan, so only its own messages are parsed.
     """
     use_utc(spark)
-    decoded = decoded_records(flag_messages(read_feed(spark, tables_dir)), keep=["arrival_ts"]).withColumn(
-        "batch_time", batch_end("arrival_ts", DEFAULT_BATCH_SECONDS)
-    )
-    if batch is None:
-        chosen = F.col("batch_time") == decoded.select(F.max("batch_time")).scalar()
-    else:
-        chosen = batch_text("batch_time") == F.lit(batch)
-    return count_by_key(decoded.where(chosen), field)
+    batch = batch or latest_batch(spark, tables_dir)
+    end = F.lit(batch).cast("timestamp")
+    start = end - F.expr(f"INTERVAL {DEFAULT_BATCH_SECONDS} SECONDS")
+    feed = read_feed(spark, tables_dir).where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+    return count_by_key(decoded_records(flag_messages(feed), keep=["arrival_ts"]), field)
+
+
+def latest_batch(spark: SparkSession, tables_dir: str) -> str | None:
+    """The batch of the last message, as ``yyyy-MM-dd HH:mm:ss``; null for an empty feed."""
+    use_utc(spark)
+    last = read_feed(spark, tables_dir).agg(F.max("arrival_ts").alias("arrival_ts"))
+    return last.select(batch_text(batch_end("arrival_ts", DEFAULT_BATCH_SECONDS)).alias("b")).first().b
 
 
 def _merge(spark: SparkSession, tables_dir: str, table: str, field: str, batch: str | None, totals_root: str | None) -> DataFrame:
-    stored = read_totals(spark, tables_dir, table)
-    delta = batch_counts(spark, tables_dir, field, batch)
-    merged = merge_totals(stored, delta)
-    if totals_root is None:
-        return merged
-    # Publish as a new version that records the batch, unless it is already in.
-    store = TotalsStore(spark, totals_root, NAME_TOTALS_SCHEMA)
-    batch_id = f"{table}:{batch or 'latest'}"
+    """Publish the newest totals plus one batch as a new version that records the batch, unless it is already in."""
+    batch = batch or latest_batch(spark, tables_dir)
+    store = TotalsStore(spark, totals_root or new_work_dir(spark, table), NAME_TOTALS_SCHEMA)
+    batch_id = f"{table}:{batch}"
     if store.includes(batch_id):
         return store.read()
-    return store.read(store.publish(merged, includes=batch_id))
+    stored = store.read() if store.latest_version() else read_totals(spark, tables_dir, table)
+    return store.read(store.publish(merge_totals(stored, batch_counts(spark, tables_dir, field, batch)), includes=batch_id))
 
 
 def merge_state_totals(spark: SparkSession, tables_dir: str, batch: str | None = None, totals_root: str | None = None) -> DataFrame:
@@ -61,8 +62,3 @@ def totals_union_delta(spark: SparkSession, tables_dir: str, batch: str | None =
     """Stored state totals and one batch's state counts stacked, not summed."""
     stored = read_totals(spark, tables_dir, "state_totals")
     return union_delta(stored, batch_counts(spark, tables_dir, STATE, batch))
-
-
-def publish_merged_totals(spark: SparkSession, tables_dir: str, batch: str | None = None) -> DataFrame:
-    """Merge one batch into the stored state totals and publish it in a fresh store."""
-    return merge_state_totals(spark, tables_dir, batch, totals_root=new_work_dir(spark, "state-totals"))

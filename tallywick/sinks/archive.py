@@ -38,26 +38,26 @@ def archive_rows(records: DataFrame, batch_key: Column) -> DataFrame:
     )
 
 
-def spread_by_batch(rows: DataFrame, files_per_batch: int = 1, extra: list[str] | None = None) -> DataFrame:
+def spread_by_batch(rows: DataFrame, rows_per_file: int = 100_000, extra: list[str] | None = None) -> DataFrame:
     """Hash-partition rows by batch partition (plus a salt) before a partitioned write.
 
     Tasks are sized by the number of batch folders, not by bytes: a
     micro-batch replaying a week holds tens of thousands of small batches and
-    would otherwise be packed into a single writing task.  ``files_per_batch``
-    spreads one large batch (a backfill) over several tasks; the salt is a
+    would otherwise be packed into a single writing task.  A batch of more
+    than ``rows_per_file`` rows is spread over several tasks; the salt is a
     hash of the row, so a retried task sees the same rows.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in PARTITION_COLUMNS + (extra or [])]
-    if files_per_batch > 1:
-        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_batch)))
-    return rows.repartition(n, *cols)
+    sizes = rows.groupBy(F.col("batch_key").alias("_key")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files")).where("_files > 1")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce("_files", F.lit(1)))
+    return rows.join(sizes, F.col("batch_key") == F.col("_key"), "left").repartition(n, *cols, salt).select(*rows.columns)
 
 
-def write_archive(rows: DataFrame, root: str, files_per_batch: int = 1) -> None:
+def write_archive(rows: DataFrame, root: str, rows_per_file: int = 100_000) -> None:
     """Write archive rows, replacing only the partitions present in ``rows``."""
     (
-        spread_by_batch(rows.select(*ARCHIVE_COLUMNS), files_per_batch)
+        spread_by_batch(rows.select(*ARCHIVE_COLUMNS), rows_per_file)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)

@@ -62,19 +62,21 @@ def stream_messages(
     key_col: str | None = "partitionKey",
     arrival_col: str | None = None,
     channel: str = "kinesis",
+    offset_col: str | None = None,
 ) -> DataFrame:
     """A message-stream connector (Kinesis, Kafka, Pub/Sub ...) shaped as a feed.
 
     The connector is chosen by ``fmt`` and configured by ``options``; it must
     be on the classpath.  The payload is decoded as UTF-8 text.  Without an
     arrival column the arrival time is the time the micro-batch runs, which
-    is constant within a batch.
+    is constant within a batch.  ``offset_col`` is the connector's position of
+    a message; redelivered messages and preview order need it.
     """
     raw = spark.readStream.format(fmt).options(**options).load()
     arrival = F.col(arrival_col).cast("timestamp") if arrival_col else F.current_timestamp()
     key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
     return raw.select(
-        F.lit(None).cast("bigint").alias("feed_offset"),
+        (F.col(offset_col) if offset_col else F.lit(None)).cast("bigint").alias("feed_offset"),
         F.lit(channel).alias("channel"),
         key.alias("stream_key"),
         F.lit(None).cast("string").alias("file_name"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallywick.operators.decode import decode_feed
 from tallywick.schema import NAME_TOTALS_SCHEMA
 from tallywick.sinks.totals_store import TotalsStore
+from tallywick.streaming.pipeline import writer_tag
 
 
 def state_count_query(feed: DataFrame, field: str = "state") -> DataFrame:
@@ -28,7 +29,7 @@ def run_state_counts(spark: SparkSession, feed: DataFrame, store_root: str, chec
     store = TotalsStore(spark, store_root, NAME_TOTALS_SCHEMA)
 
     def publish(table: DataFrame, epoch_id: int) -> None:
-        batch_id = f"epoch-{epoch_id}"
+        batch_id = f"{writer_tag(checkpoint)}-{epoch_id}"
         if not store.includes(batch_id):
             store.publish(table, includes=batch_id)
 
