@@ -251,32 +251,23 @@ def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, shingle_word
         for block in text_blocks(batches):
             at, tokens = shingle_sets(block.column("text"), shingle_words)
             names = set_names(at, tokens).view(np.int64)
-            packed = [tokens[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(packed, pa.binary())], ["node", "tokens"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(names), lists], ["node", "tokens"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     readers = members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("reader"))
     found = (
         texts.join(readers.select("reader").distinct(), F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
         .select("text")
-        .mapInArrow(sets, "node long, tokens binary")
+        .mapInArrow(sets, "node long, tokens array<long>")
         .join(wanted, "node", "left_semi")
         .dropDuplicates(["node"])
     )
     found = stored(found, "compared-sets")
+    # Compared by Spark row by row: Arrow batches of pairs of long sets would fill an executor.
     both = (
         pairs.join(found.selectExpr("node AS a", "tokens AS x"), "a")
         .join(found.selectExpr("node AS b", "tokens AS y"), "b")
-        .select("a", "b", "x", "y")
+        .selectExpr("a", "b", "size(x) + size(y) AS total", "size(array_intersect(x, y)) AS common")
     )
-    return stored(both.mapInArrow(compare, "a long, b long"), "links")
+    return stored(both.where(f"100 * common >= {percent} * (total - common)").select("a", "b"), "links")
