@@ -88,6 +88,20 @@ def parity_sketches(at: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64).reshape(-1, SKETCH_BITS // 64)
 
 
+def wide_sketches(at: np.ndarray, tokens: np.ndarray) -> pa.ListArray:
+    """Parity sketches of a bit or more for each shingle, which tell long sets apart too.
+
+    Widths are powers of two, so a sketch of twice the width folds onto another.
+    """
+    sizes = np.diff(at)
+    width = np.int64(1) << np.ceil(np.log2(np.maximum(sizes, SKETCH_BITS))).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(width)])
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    bit = first[doc] + (mix(tokens) >> np.uint64(20)).astype(np.int64) % width[doc]
+    odd = (np.bincount(bit, minlength=first[-1]) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(first // 64, pa.int32()), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, short: int, known: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(set, key, deletion): the index entries of each set in its own size band (``up`` 0) or in the next (1).
 
@@ -138,7 +152,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     or none are judged by their texts like any others.
     """
     texts = documents.select("doc_id", "text")
-    members = stored(texts.mapInArrow(_members(shingle_words), "doc_id long, n_shingles long, node long, sketch array<long>"), "set-members")
+    members = stored(texts.mapInArrow(_members(shingle_words), "doc_id long, n_shingles long, node long, sketch array<long>, wide array<long>"), "set-members")
     entries = texts.select("text").mapInArrow(_entries(shingle_words, percent, short_segment), "key long, node long, tag long")
     same_key = W.partitionBy("key")
     sketches = members.groupBy("node").agg(F.first("sketch").alias("sketch"))
@@ -189,7 +203,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         joined = reached.selectExpr("node AS a", "component AS b").unionByName(more_links)
         reached = connected_components(joined)
 
-    named = members.drop("sketch").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = members.drop("sketch", "wide").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id")
@@ -223,8 +237,9 @@ def _members(shingle_words: int):
                     pa.array(np.diff(at)),
                     pa.array(set_names(at, tokens).view(np.int64)),
                     pa.array(list(parity_sketches(at, tokens)), pa.list_(pa.int64())),
+                    wide_sketches(at, tokens),
                 ],
-                ["doc_id", "n_shingles", "node", "sketch"],
+                ["doc_id", "n_shingles", "node", "sketch", "wide"],
             )
 
     return run
@@ -244,6 +259,29 @@ def _entries(shingle_words: int, percent: int, short: int):
     return run
 
 
+def _not_ruled_out(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose wide sketches leave it open whether they are linked.
+
+    Long texts with a common passage are compared here at a bit a shingle, not
+    by their whole sets.
+    """
+
+    def folded(x: str, y: str) -> str:
+        return f"if(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})"
+
+    flipped = f"aggregate(zip_with({folded('v', 'w')}, {folded('w', 'v')}, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)"
+    wide = members.groupBy("node").agg(F.first("wide").alias("wide"), F.first("n_shingles").alias("n"))
+    return (
+        pairs.join(wide.selectExpr("node AS a", "wide AS v", "n AS size_a"), "a")
+        .join(wide.selectExpr("node AS b", "wide AS w", "n AS size_b"), "b")
+        .where(
+            "greatest(size(v), size(w)) > 2 * least(size(v), size(w))"
+            f" OR {flipped} * {100 + percent} <= (size_a + size_b) * {100 - percent}"
+        )
+        .select("a", "b")
+    )
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are as similar as asked, compared shingle by shingle."""
 
@@ -254,6 +292,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, shingle_word
             lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens.view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(names), lists], ["node", "tokens"])
 
+    pairs = stored(_not_ruled_out(pairs, members, percent), "open-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     readers = members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("reader"))
     found = (
