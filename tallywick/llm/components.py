@@ -11,15 +11,14 @@ from tallywick.llm.blocks import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node's larger neighbours
-    are linked to its smallest neighbour, then its smaller ones.  The number
-    of rounds grows with the logarithm of the longest path.  Minima are
-    aggregated before the shuffle, so a node with a third of all links stays
+    Alternates two steps until only stars are left: every node's larger
+    neighbours are linked to its smallest neighbour, then its smaller ones.
+    The number of rounds grows with the logarithm of the longest path.  Minima
+    are aggregated before the shuffle, so a node with a third of all links stays
     cheap.  Each round is written out, which cuts the lineage.
     """
-    edges = stored(_oriented(links), "links")
-    state = None
-    while True:
+    edges = _oriented(links)
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -28,10 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         smaller = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(_oriented(smaller.unionByName(least.select("a", F.col("m").alias("b")))), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
@@ -40,3 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _oriented(links: DataFrame) -> DataFrame:
     """Each link once, from the larger node to the smaller; no loops."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones: then each component is a star around its smallest node."""
+    ends = edges.select(F.explode(F.expr("array(struct(a AS node, 1 AS up, 0 AS down), struct(b AS node, 0 AS up, 1 AS down))")).alias("end")).select("end.*")
+    tied = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0")
+    return tied.isEmpty()
