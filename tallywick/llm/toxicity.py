@@ -2,8 +2,10 @@
 
 Labels exist for documents, not sentences.  A document is a bag of sentences,
 and it is toxic if at least one of them is: the sentence probabilities are
-combined by noisy-or and trained on the document labels.  The trained model
-then scores every sentence, which locates the offending ones.
+combined by noisy-or and trained on the document labels.  The chance that a
+document is toxic without any telling word counts once, however long the
+document is; a sentence counts by what its words add to that.  The trained
+model then scores every sentence, which locates the offending ones.
 """
 
 from __future__ import annotations
@@ -77,8 +79,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, settings: TrainingSe
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, offending) of every row of ``documents`` (doc_id, text).
 
-    ``score`` is the probability that some sentence is toxic; a text without
-    words, or null, scores 0.  ``offending`` lists the sentences that are more
+    ``score`` is the probability that some sentence is toxic, and does not grow
+    with the number of harmless ones; a text without words, or null, scores 0.  ``offending`` lists the sentences that are more
     likely toxic than not as start:end in code points.
     """
     table = HashTable(model.words)
@@ -90,7 +92,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             at, word = table.find(hashes)
             logit = model.bias + np.bincount(sentence[at], model.weights[word], minlength=len(start))
             filled = np.bincount(sentence, minlength=len(start)) > 0
-            score = -np.expm1(-np.bincount(doc[filled], np.logaddexp(0, logit[filled]), minlength=len(texts)))
+            background = np.logaddexp(0, model.bias)
+            added = np.maximum(np.logaddexp(0, logit) - background, 0)
+            # Of the sentences that are likelier harmless only the strongest counts, or a long text would gather enough of them.
+            strongest = np.zeros(len(texts))
+            np.maximum.at(strongest, doc, added)
+            evidence = np.maximum(np.bincount(doc, added * (logit >= 0), minlength=len(texts)), strongest)
+            score = -np.expm1(-np.where(np.bincount(doc[filled], minlength=len(texts)) > 0, background + evidence, 0))
             offsets, data = text_bytes(texts)
             end = np.append(start[1:], len(data))
             spans: list[list[str]] = [[] for _ in range(len(texts))]
@@ -134,21 +142,22 @@ def _train(settings: TrainingSettings):
         )
         used = telling[word]
         bag, word, vocabulary = bag[used], (np.cumsum(telling) - 1)[word[used]], vocabulary[telling]
-        # Sentences without a telling word only count; they all share the bias.
+        # Sentences without a telling word add nothing to the bias of their document.
         kept, bag = np.unique(bag, return_inverse=True)
-        plain = np.bincount(doc, minlength=n_docs) - np.bincount(doc[kept], minlength=n_docs)
         doc = doc[kept]
         # The last entry is the bias; steps are scaled by each entry's recent slopes (Adam).
         weights, mean, square = np.append(np.zeros(len(vocabulary)), -5.0), 0.0, 0.0
         for t in range(1, settings.rounds + 1):
             bias = weights[-1]
             logit = bias + np.bincount(bag, weights[word], minlength=len(kept))
-            total = plain * np.logaddexp(0, bias) + np.bincount(doc, np.logaddexp(0, logit), minlength=n_docs)
+            background, chance = np.logaddexp(0, bias), np.exp(-np.logaddexp(0, -bias))
+            total = background + np.bincount(doc, np.maximum(np.logaddexp(0, logit) - background, 0), minlength=n_docs)
             slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 500)), 1.0) / n_docs
-            pull = slope[doc] * np.exp(-np.logaddexp(0, -logit))
+            adds = slope[doc] * (logit >= bias)
+            pull = adds * np.exp(-np.logaddexp(0, -logit))
             slopes = np.append(
                 np.bincount(word, pull[bag], minlength=len(vocabulary)) + settings.shrinkage * weights[:-1],
-                pull.sum() + (slope * plain).sum() * np.exp(-np.logaddexp(0, -bias)),
+                pull.sum() + (slope.sum() - adds.sum()) * chance,
             )
             mean, square = 0.9 * mean + 0.1 * slopes, 0.99 * square + 0.01 * slopes**2
             weights -= settings.step * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-9)
