@@ -1,13 +1,14 @@
 """Personal data in texts, by fixed patterns and by weak supervision.
 
 Email addresses, IP addresses, card numbers and international phone numbers
-have patterns of their own.  Other long numbers may be phone or identity numbers
-too.  Several labelers vote on every number: its shape (regex), known issuer
-and dialling prefixes (gazetteer) and the words before it (context).
-Expectation-maximisation estimates from all votes together how reliable each
-labeler is, without any true labels, and its verdicts train a final
-classifier over votes and shape.  All work on texts is SQL; only vote counts,
-bounded by the number of possible votes and shapes, reach the driver.
+have patterns of their own.  Other long numbers may be phone, account or
+identity numbers too, however their digits are grouped.  Several labelers vote
+on every number: its shape (regex), known issuer and dialling prefixes
+(gazetteer) and the words before it (context).  Expectation-maximisation
+estimates from all votes together how reliable each labeler is, without any
+true labels, and its verdicts train a final classifier over votes and shape.
+All work on texts is SQL; only vote counts, bounded by the number of possible
+votes and shapes, reach the driver.
 """
 
 from __future__ import annotations
@@ -34,18 +35,33 @@ NEEDED = {
     "card": r"(?:[0-9][ -]?){7}",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Account numbers by their length in each country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|CR|HR|LI|LV",
+    22: "BG|BH|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "(?<![A-Za-z0-9])(?:{})(?![A-Za-z0-9])".format(
+    "|".join(
+        f"(?:{countries})[0-9]{{2}}(?:[ -]?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (f"[ -]?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+)
+# Groups of digits may stand in brackets.  Dots and slashes join short groups only, as after an area code.
+NUMBER = rf"{IBAN}|(?<![0-9])\(?[0-9]++(?:(?:\)?[ -]?\(?|(?<![0-9]{{6}})(?:\)?[./]| [/-] |\) ?[/-] ?))[0-9]++)*+"
+NUMBER_NEEDED = r"[0-9](?:[ ./()-]{0,4}[0-9]){6}|[A-Z]{2}[0-9]{2}[ -]?[A-Z0-9]{4}"
 CONTEXT_WORDS = "phone|tel|telefon|mobile|call|fax|card|visa|iban|account|konto|ssn|passport|id|number|nummer|num"
 OTHER_WORDS = "isbn|page|figure|version|total|price|eur|usd"
 LABELERS = ("shape", "prefix", "context")
-NUMBER_DIGITS = (7, 19)
+NUMBER_LENGTH = (7, 34)
 
 
-def matches(text: str, kind: str) -> Column:
-    """(start, end, string) of all matches of a pattern, in code points.
+def matches(text: str, pattern: str, needed: str) -> Column:
+    """(start, end, string) of all matches of a pattern, in code points; a text without ``needed`` has none.
 
     The pieces between matches and the matches themselves have known lengths, which add up to the positions.
     """
-    pattern, needed = (p.replace("\\", "\\\\") for p in (PATTERNS[kind], NEEDED[kind]))
+    pattern, needed = (p.replace("\\", "\\\\") for p in (pattern, needed))
     spans = (
         f"aggregate(arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '({pattern})', 1)),"
         " struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,s:string>>) AS found),"
@@ -62,17 +78,26 @@ def luhn(digits: str) -> str:
     return f"aggregate(sequence(0, length({digits}) - 1), 0, (a, i) -> a + IF(i % 2 = 0, {digit}, {digit} * 2 - IF({digit} > 4, 9, 0))) % 10 = 0"
 
 
+def iban_is_right(string: str) -> str:
+    """SQL that tells whether the two check digits of an account number, in capitals without separators, are right."""
+    moved = f"split(concat(substring({string}, 5), left({string}, 4)), '')"
+    value = "IF(c >= 'A', ascii(c) - 55, CAST(c AS INT))"
+    return f"aggregate({moved}, 0, (a, c) -> IF(c = '', a, (a * IF(c >= 'A', 100, 10) + {value}) % 97)) = 1"
+
+
 def find_personal_data(documents: DataFrame, least_probability: float = 0.5) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_number) of each row of ``documents`` (doc_id, text).
 
     ``spans`` lists kind:start:end in code points, end exclusive, by start and
     then email, ip, card, phone, number; ``base_sha256`` is the digest of the
     list without numbers.  ``number`` spans are those that the classifier
-    finds personal; none overlaps a span of the other kinds.  Null and empty texts have no spans.
+    finds personal; none overlaps a span of the other kinds, except that a phone
+    number of five dotted pairs of digits also holds what looks like an IP address.  Null and empty texts have no spans.
     """
     digits = "translate(x.s, ' -', '')"
+    signs = "translate(x.s, ' ./()-', '')"
     found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", *[matches("text", k).alias(k) for k in PATTERNS]
+        "doc_id", "text", *[matches("text", PATTERNS[k], NEEDED[k]).alias(k) for k in PATTERNS], matches("text", NUMBER, NUMBER_NEEDED).alias("numbers")
     )
     checked = found.select(
         "doc_id",
@@ -81,24 +106,25 @@ def find_personal_data(documents: DataFrame, least_probability: float = 0.5) ->
         F.expr("filter(ip, x -> forall(split(x.s, '[.]'), p -> length(ltrim('0', p)) <= 3 AND CAST(right(p, 3) AS INT) <= 255))").alias("ip"),
         F.expr(f"filter(card, x -> length({digits}) BETWEEN 14 AND 19 AND {luhn(digits)})").alias("card"),
         F.expr("filter(phone, x -> length(translate(x.s, '+ ().-', '')) BETWEEN 10 AND 15)").alias("phone"),
-        F.expr(f"filter(card, x -> length({digits}) BETWEEN {NUMBER_DIGITS[0]} AND {NUMBER_DIGITS[1]})").alias("numbers"),
+        F.expr(f"filter(numbers, x -> length({signs}) BETWEEN {NUMBER_LENGTH[0]} AND {NUMBER_LENGTH[1]})").alias("numbers"),
     )
     base = checked.withColumn(
         "base",
         F.expr("array_sort(concat({}))".format(", ".join(f"transform({k}, x -> struct(x.start AS start, {i} AS kind, x.end AS end))" for i, k in enumerate(PATTERNS)))),
     )
-    # What stands before a number, and its shape: digits, groups and whether groups are joined by spaces or hyphens.
+    # What stands before a number, and its shape: digits, groups and how the groups are joined.
     voted = base.select(
         "doc_id",
         *[F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS],
         "base",
         F.expr(
-            "transform(filter(numbers, x -> NOT exists(base, b -> b.start < x.end AND x.start < b.end)), x -> struct(x.start AS start, x.end AS end,"
-            r" CASE WHEN x.s RLIKE '^(?:[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -][0-9]{4}){3})$' THEN 1 WHEN x.s RLIKE '^[0-9]{15,16}$' THEN 1 WHEN x.s RLIKE '^[0-9]+$' THEN 0 ELSE -1 END AS shape,"
-            r" CASE WHEN x.s RLIKE '^(?:00[1-9]|0[1-9]|4[0-9]{3}|5[1-5][0-9]{2}|3[47][0-9]{2})' THEN 1 WHEN x.s RLIKE '^(?:19|20)[0-9]{2}(?:[^0-9]|$)' THEN -1 ELSE 0 END AS prefix,"
+            "transform(filter(numbers, x -> NOT exists(base, b -> b.start < x.end AND x.start < b.end AND NOT (b.kind = 1 AND x.s RLIKE '^0[0-9](?:[.][0-9]{2}){4}$'))), x -> struct(x.start AS start, x.end AS end,"
+            f" CASE WHEN x.s RLIKE '^[A-Z]' THEN IF({iban_is_right(signs)}, 1, 0)"
+            r" WHEN x.s RLIKE '^(?:[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|[(][0-9]{3}[)] ?[0-9]{3}[ .-][0-9]{4}|0[0-9](?:[ .-][0-9]{2}){4}|[(]?0[0-9]{2,4}[)]? ?[/-] ?[0-9]{3,}(?:[ -][0-9]+)*|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -][0-9]{4}){3})$' THEN 1 WHEN x.s RLIKE '^[0-9]{15,16}$' THEN 1 WHEN x.s RLIKE '^[0-9]+$' THEN 0 ELSE -1 END AS shape,"
+            r" CASE WHEN x.s RLIKE '^[0-9]{1,2}([./-])[0-9]{1,2}[./-](?:19|20)[0-9]{2}(?:[^0-9]|$)' THEN -1 WHEN x.s RLIKE '^(?:[A-Z]|[(]?00[1-9]|[(]?0[1-9]|4[0-9]{3}|5[1-5][0-9]{2}|3[47][0-9]{2})' THEN 1 WHEN x.s RLIKE '^(?:19|20)[0-9]{2}(?:[^0-9]|$)' THEN -1 ELSE 0 END AS prefix,"
             f" CASE WHEN substring(text, greatest(x.start - 23, 1), least(x.start, 24)) RLIKE '(?i)\\\\b(?:{CONTEXT_WORDS})\\\\b[^0-9]*$' THEN 1"
             f" WHEN substring(text, greatest(x.start - 23, 1), least(x.start, 24)) RLIKE '(?i)(?:\\\\b(?:{OTHER_WORDS})\\\\b[^0-9]*|[$€£#.])$' THEN -1 ELSE 0 END AS context,"
-            f" length({digits}) AS n_digits, size(split(x.s, '[ -]')) AS n_groups))"
+            f" length({signs}) AS n_digits, size(split(x.s, '[ ./()-]+')) - int(x.s LIKE '(%') AS n_groups))"
         ).alias("numbers"),
     )
     voted = stored(voted, "votes")
@@ -121,10 +147,12 @@ def find_personal_data(documents: DataFrame, least_probability: float = 0.5) ->
 def estimate_reliability(votes: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict[int, tuple[float, float]]]]:
     """(share of personal numbers, for each labeler the chance of each vote on a personal and on another number).
 
-    Expectation-maximisation over counts of equal votes, started from the assumption that labelers are mostly right.
+    Expectation-maximisation over counts of equal votes, from the assumption that labelers are mostly right.
+    The assumption weighs as much as the votes, or a labeler that seldom votes could end up as its own opposite.
     """
     share = 0.3
-    chances = [{1: (0.6, 0.2), 0: (0.3, 0.3), -1: (0.1, 0.5)} for _ in votes[0][0]]
+    assumed = {1: (0.6, 0.2), 0: (0.3, 0.3), -1: (0.1, 0.5)}
+    chances = [assumed for _ in votes[0][0]]
     for _ in range(rounds):
         sums = [{v: [0.1, 0.1] for v in (1, 0, -1)} for _ in chances]
         total = [0.0, 0.0]
@@ -134,8 +162,8 @@ def estimate_reliability(votes: list[tuple[tuple[int, ...], int]], rounds: int =
                 s[v][0] += n * p
                 s[v][1] += n * (1 - p)
             total = [total[0] + n * p, total[1] + n * (1 - p)]
-        share = (total[0] + 1) / (sum(total) + 2)
-        chances = [{v: (s[v][0] / (total[0] + 0.3), s[v][1] / (total[1] + 0.3)) for v in s} for s in sums]
+        share = ((total[0] + 1) / (sum(total) + 2) + 0.3) / 2
+        chances = [{v: tuple((s[v][k] / (total[k] + 0.3) + assumed[v][k]) / 2 for k in (0, 1)) for v in s} for s in sums]
     return share, chances
 
 
@@ -157,6 +185,11 @@ def train_classifier(counts: list[tuple[tuple[int, ...], int]], rounds: int = 30
     rows = [([(name, v) for name, v in zip(names, f)], posterior(f[:k], share, chances), n) for f, n in counts]
     total = sum(n for _, _, n in rows)
     weights |= {f: 0.0 for features, _, _ in rows for f in features}
+    # Steps are scaled by how often a feature occurs, so that rare ones are learned too.
+    occurs = dict.fromkeys(weights, 0.0)
+    for features, _, n in rows:
+        for f in ("bias", *features):
+            occurs[f] += n / total
     for _ in range(rounds):
         slopes = dict.fromkeys(weights, 0.0)
         for features, label, n in rows:
@@ -164,5 +197,5 @@ def train_classifier(counts: list[tuple[tuple[int, ...], int]], rounds: int = 30
             error = n / total * (label - 1 / (1 + math.exp(-max(min(z, 30), -30))))
             for f in ("bias", *features):
                 slopes[f] += error
-        weights = {f: w + step * (slopes[f] - 0.001 * w) for f, w in weights.items()}
+        weights = {f: w + step * (slopes[f] / occurs[f] - 0.001 * w) for f, w in weights.items()}
     return weights
