@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.llm.benchmark_leaks import find_leaks
+from tallywick.llm.blocks import stored
+from tallywick.llm.chat_windows import describe_windows, format_windows
+from tallywick.llm.importance import rank_by_importance
 from tallywick.llm.mixing import copies_per_document
 from tallywick.llm.personal_data import find_personal_data
 from tallywick.llm.quality_rules import measure_quality
@@ -76,3 +79,13 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_digests(read_table(spark, tables_dir, "documents"), tokenizer_path)
+
+
+def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which quarter of the documents to draw so that the sample reads like the benchmark texts, and in which order."""
+    return rank_by_importance(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def conversation_windows(conversations: DataFrame) -> DataFrame:
+    """Write ``conversations`` as training windows and describe, for each one, what the written windows hold."""
+    return describe_windows(stored(format_windows(conversations), "chat-windows"))
