@@ -108,8 +108,8 @@ def _loss(turns: str) -> Column:
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """(conv_id, block, window, turns, learned) from :func:`format_windows`: the turns that each window adds, as (role, text),
-    and the texts under its loss mask, all as they were before formatting."""
+    """(conv_id, block, window, turns, learned, chars) from :func:`format_windows`: the turns that each window adds, as (role, text),
+    and the texts under its loss mask, all as they were before formatting; ``chars`` is the formatted length."""
     parts = F.split("formatted", END)
     added = F.slice(parts, F.col("n_repeated") + 1, F.size(parts) - 1 - F.col("n_repeated"))
     return windows.select(
@@ -119,6 +119,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
             unescape(F.split_part(p, F.lit(TEXT), F.lit(2))).alias("text"),
         )).alias("turns"),
         F.transform("loss", lambda s: unescape(F.substring("formatted", s["start"] + 1, s["end"] - s["start"]))).alias("learned"),
+        F.length("formatted").alias("chars"),
     )
 
 
@@ -128,13 +129,12 @@ def describe_windows(windows: DataFrame) -> DataFrame:
     A checksum needs the whole conversation in one row.
     """
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    lengths = windows.groupBy("conv_id").agg(F.sum(F.length("formatted")).alias("formatted_chars")).withColumnRenamed("conv_id", "of")
     told = read_windows(windows).select(
-        "conv_id", F.size("turns").alias("n"), F.struct("block", "window", said.alias("said"), F.array_join("learned", "").alias("learned")).alias("w")
+        "conv_id", "chars", F.size("turns").alias("n"), F.struct("block", "window", said.alias("said"), F.array_join("learned", "").alias("learned")).alias("w")
     )
-    whole = told.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sort_array(F.collect_list("w")).alias("w"))
+    whole = told.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"), F.sort_array(F.collect_list("w")).alias("w"))
     learned = F.array_join("w.learned", "")
-    return whole.join(lengths, F.col("conv_id").eqNullSafe(F.col("of"))).select(
+    return whole.select(
         "conv_id", "n_turns", F.sha2(F.array_join("w.said", ""), 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
     )

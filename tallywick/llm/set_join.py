@@ -8,6 +8,11 @@ on the size band of the larger set.  Within a band, some segments may also be
 indexed with each one of their shingles left out: such a segment finds
 partners that differ by one shingle there and replaces two plain ones.  The
 split between the two kinds is the one of least estimated cost.
+
+A passage that many documents quote gives them common segments, though they are
+not alike.  There are therefore an eighth more segments than needed: a set
+that has few such common segments does without them and still shares another
+one with each of its partners.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from tallywick.llm.components import connected_components
 # What a short segment, which unrelated documents may share, costs in index entries.
 SHORT_SEGMENT_COST = 10
 SKETCH_BITS = 256
+# A segment that more sets than this share is a common one.
+COMMON_SETS = 32
 
 
 def size_bands(percent: int, up_to: int) -> list[int]:
@@ -37,31 +44,36 @@ def size_bands(percent: int, up_to: int) -> list[int]:
     return starts
 
 
-def allocation(percent: int, largest: int, short: int) -> tuple[int, int, int]:
-    """(segments, those with one-deletion neighbourhoods, plain segments that may be skipped) for sets up to ``largest``.
+def allocation(percent: int, largest: int, short: int) -> tuple[int, int, int, int]:
+    """(segments, those with one-deletion neighbourhoods, plain segments that may be skipped, index entries that may
+    be left out besides) for sets up to ``largest``.
 
     Segments of at most ``short`` shingles are skipped unless a set has too many of them.
     Linked sets differ in at most h shingles.  A plain segment misses a pair
     only if it holds one of them, a one-deletion segment only if it holds two;
-    so segments + deletion segments - skipped >= h + 1 loses no pair.
+    so segments + deletion segments - skipped >= h + 1 loses no pair.  Spare
+    segments beyond that allow for as many entries that are left out, or for half
+    as many where one entry may stand for a deletion segment.
     """
     h = 2 * largest * (100 - percent) // (100 + percent)
+    spare = h // 8
+    needed = h + 1 + spare
     best = None
     for share in range(0, 11):
-        deleting = math.ceil((h + 1) / 2 * share / 10)
+        deleting = math.ceil(needed / 2 * share / 10)
         skipped = 0
         for _ in range(8):
-            m = max(deleting, h + 1 + skipped - deleting, 1)
+            m = max(deleting, needed + skipped - deleting, 1)
             few = (m - deleting) * _short_share(largest / m, short)
             skipped = math.ceil(few + 3 * math.sqrt(few)) if few > 0.001 else 0
-            if skipped > h + 1:
+            if skipped > needed:
                 break
-        m = max(deleting, h + 1 + skipped - deleting, 1)
+        m = max(deleting, needed + skipped - deleting, 1)
         mean = largest / m
         shared = _short_share(mean, short)
         cost = (m - deleting) * (1 + SHORT_SEGMENT_COST * shared) + deleting * (1 + mean)
         if best is None or cost < best[0]:
-            best = (cost, m, deleting, skipped)
+            best = (cost, m, deleting, skipped, spare // 2 if deleting else spare)
     return best[1:]
 
 
@@ -102,20 +114,20 @@ def wide_sketches(at: np.ndarray, tokens: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first // 64, pa.int32()), pa.array(np.packbits(odd).view(np.int64)))
 
 
-def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, short: int, known: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(set, key, deletion): the index entries of each set in its own size band (``up`` 0) or in the next (1).
+def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, short: int, known: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(set, key, deletion, entries it can do without): the index entries of each set in its own size band (``up`` 0) or in the next (1).
 
     ``known`` keeps the allocations from call to call.
     """
     sizes = np.diff(at)
     starts = np.array(size_bands(percent, int(sizes.max(initial=0)) * 100 // percent + 2))
     band = np.searchsorted(starts, sizes, side="right") - 1 + up
-    plans = np.zeros((len(starts), 3), np.int64)
+    plans = np.zeros((len(starts), 4), np.int64)
     for b in np.unique(band[sizes > 0]):
         last = int(starts[b]) * 100 // percent
         if 2 * last * (100 - percent) // (100 + percent) > 0:  # else only equal sets are linked
             plans[b] = known[last] = known.get(last) or allocation(percent, last, short)
-    m, deleting, skipped = (plans[band] * (sizes > 0)[:, None]).T
+    m, deleting, skipped, spare = (plans[band] * (sizes > 0)[:, None]).T
     first = np.concatenate([[0], np.cumsum(m)])
     doc = np.repeat(np.arange(len(sizes)), sizes)
     kept = m[doc] > 0
@@ -131,10 +143,12 @@ def segment_keys(at: np.ndarray, tokens: np.ndarray, percent: int, up: int, shor
     few = np.bincount(owner[common], minlength=len(sizes)) <= skipped
     plain = np.flatnonzero(~(common & few[owner]))
     less = np.flatnonzero(slot - first[doc] < deleting[doc])
+    owners = np.concatenate([owner[plain], doc[less]])
     return (
-        np.concatenate([owner[plain], doc[less]]),
+        owners,
         np.concatenate([mix(sums[plain] + place[plain]), mix(sums[slot[less]] - spread[less] + place[slot[less]])]),
         np.repeat([0, 1], [len(plain), len(less)]),
+        spare[owners],
     )
 
 
@@ -155,15 +169,23 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     members = stored(texts.mapInArrow(_members(shingle_words), "doc_id long, n_shingles long, node long, sketch array<long>, wide array<long>"), "set-members")
     entries = texts.select("text").mapInArrow(_entries(shingle_words, percent, short_segment), "key long, node long, tag long")
     same_key = W.partitionBy("key")
-    sketches = members.groupBy("node").agg(F.first("sketch").alias("sketch"))
-    shared = stored(
+    segments = stored(
         entries.withColumn("low", F.min("node").over(same_key))
         .withColumn("high", F.max("node").over(same_key))
         .where("low < high")
-        .selectExpr("key", "node", "tag & 3 AS role", "tag >> 2 AS size")
-        .join(sketches, "node"),
+        .select("key", "node", "tag")
+        .distinct(),
         "shared-segments",
-    )
+    ).selectExpr("key", "node", "tag & 3 AS role", "(tag & 4294967295) >> 2 AS spare", "tag >> 32 AS size")
+    common = segments.groupBy("key").agg(F.count("*").alias("n")).selectExpr("key", f"n > {COMMON_SETS} AS common")
+    n_common = F.count_if("common").over(W.partitionBy("node", F.expr("role & 2")))
+    segments = segments.join(common, "key").withColumn("n_common", n_common).where("NOT common OR n_common > spare").drop("common", "n_common", "spare")
+    segments = stored(segments, "useful-segments")
+    # Near copies meet at most of their segments; where the same sets meet in the same roles, one segment is enough.
+    met = segments.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", "role", F.lit(k))).alias(f"x{k}") for k in range(2)]).where("n > 1")
+    telling = met.groupBy("n", "x0", "x1").agg(F.min("key").alias("key"))
+    sketches = members.groupBy("node").agg(F.first("sketch").alias("sketch"))
+    shared = stored(segments.join(telling.select("key"), "key", "left_semi").join(sketches, "node"), "telling-segments")
     # A pair counts only if one of the two has the segment whole, and one is in its own size band.
     heads = (
         shared.groupBy("key")
@@ -196,9 +218,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         .where(f"component <> other_component AND role & other_role = 0 AND {near}")
         .selectExpr(*pair)
         .distinct()
-        .join(first_pairs, ["a", "b"], "left_anti")
     )
-    more_links = _linked(stored(more_pairs, "more-pairs"), texts, members, shingle_words, percent)
+    # written first, or Spark would look up repeated pairs one by one
+    more_pairs = stored(more_pairs, "more-pairs").join(first_pairs, ["a", "b"], "left_anti")
+    more_links = _linked(more_pairs, texts, members, shingle_words, percent)
     if not more_links.isEmpty():
         joined = reached.selectExpr("node AS a", "component AS b").unionByName(more_links)
         reached = connected_components(joined)
@@ -248,12 +271,19 @@ def _members(shingle_words: int):
 def _entries(shingle_words: int, percent: int, short: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
+        seen: set[int] = set()  # copies need no entries of their own
         for block in text_blocks(batches):
             at, tokens = shingle_sets(block.column("text"), shingle_words)
-            names, sizes = set_names(at, tokens).view(np.int64), np.diff(at)
+            names = set_names(at, tokens).view(np.int64)
+            new = np.zeros(len(names), bool)
+            new[np.unique(names, return_index=True)[1]] = True
+            new &= [name not in seen for name in names.tolist()]
+            seen.update(names[new].tolist())
+            tokens, sizes, names = tokens[np.repeat(new, np.diff(at))], np.diff(at)[new], names[new]
+            at = np.concatenate([[0], np.cumsum(sizes)])
             for up in (0, 1):
-                doc, key, deletion = segment_keys(at, tokens, percent, up, short, known)
-                tag = sizes[doc] * 4 + 2 * up + deletion
+                doc, key, deletion, spare = segment_keys(at, tokens, percent, up, short, known)
+                tag = (sizes[doc] << 32) + (spare << 2) + 2 * up + deletion
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(names[doc]), pa.array(tag)], ["key", "node", "tag"])
 
     return run
