@@ -18,9 +18,11 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -33,7 +35,10 @@ from tallywick.session import new_work_dir
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 # A worker forgets the pieces it has encoded once it knows this many.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 2_000_000
+# So many new pieces are encoded as one text.
+JOINED_PIECES = 1000
+ENCODED_BYTES = 8 << 20
 
 
 def pack(ids: np.ndarray, width: int) -> np.ndarray:
@@ -138,38 +143,90 @@ class TokenFile:
         return ids[first - a * BLOCK_IDS : last - a * BLOCK_IDS]
 
 
-def encode_texts(tokenizer_path: str, texts: list[str | None]) -> list[bytes]:
-    """The ids of each text as little-endian uint32.
+class KnownPieces:
+    """The token ids of pieces of text that a worker has met, one after another in one array."""
+
+    def __init__(self, tokenizer_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.path = tokenizer_path
+        self.encode = Tokenizer.from_file(tokenizer_path).encode_batch_fast
+        self.line_feed = self.encode(["\n"], add_special_tokens=False)[0].ids[-1]
+        self.clear()
+
+    def clear(self) -> None:
+        # pieces that follow a space are kept apart from those that begin a text
+        self.rows: tuple[dict[str, int], dict[str, int]] = ({}, {})
+        self.ids, self.ends, self.used, self.n = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0, 0
+
+    def find(self, pieces: pa.Array, after_space: bool) -> np.ndarray:
+        """The row of each piece; ids of row r stand from ``ends[r - 1]`` to ``ends[r]``, and row 0 is empty."""
+        coded = pieces.dictionary_encode()
+        names, rows = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.rows[after_space]
+        new = [p for p in names if p not in rows]
+        if new:
+            joined = [p for p in new if p.split() == [p]] if after_space else []
+            alone = [p for p in new if p.split() != [p]] if after_space else new
+            # A line feed between pieces is a token of its own, so many pieces can be encoded as one text.
+            for i in range(0, len(joined), JOINED_PIECES):
+                some = joined[i : i + JOINED_PIECES]
+                ids = np.array(self.encode([" " + "\n ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+                cuts = np.append(np.flatnonzero(ids == self.line_feed), len(ids))
+                if len(cuts) != len(some):
+                    alone += some
+                    continue
+                self._add(rows, some, np.delete(ids, cuts[:-1]), np.diff(cuts, prepend=-1) - 1)
+            found = [e.ids for e in self.encode([f" {p}" for p in alone] if after_space else alone, add_special_tokens=False)]
+            self._add(rows, alone, np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64))
+        return np.fromiter(map(rows.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+
+    def _add(self, rows: dict[str, int], pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.ends = _with_room(self.ids, self.used + len(ids)), _with_room(self.ends, self.n + len(pieces) + 1)
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.ends[self.n + 1 : self.n + len(pieces) + 1] = self.used + np.cumsum(sizes)
+        rows.update(zip(pieces, range(self.n + 1, self.n + len(pieces) + 1)))
+        self.used, self.n = self.used + len(ids), self.n + len(pieces)
+
+
+def _with_room(array: np.ndarray, size: int) -> np.ndarray:
+    return array if size <= len(array) else np.concatenate([array, np.zeros(max(size - len(array), len(array)), array.dtype)])
+
+
+def text_pieces(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at every single space that a visible character follows; the space is left out."""
+    other = pc.match_substring_regex(texts, r" (?:[\s\x0b\x1c-\x1f\x85\p{Z}]|$)")
+    if not pc.any(other).as_py():
+        return pc.split_pattern(texts, " ")
+    cut = [re.split(r" (?=\S)", t) for t in texts.filter(other).to_pylist()]
+    both = pa.concat_arrays([pc.split_pattern(texts.filter(pc.invert(other)), " "), pa.array(cut, pa.list_(texts.type))])
+    return both.take(pa.array(np.argsort(np.argsort(other.to_numpy(zero_copy_only=False), kind="stable"))))
+
+
+def encode_texts(tokenizer_path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(the ids of all texts one after another, how many each text has); null is empty.
 
     The byte-level pre-tokenizer always cuts before a single space that a
     visible character follows, so the pieces between such cuts can be encoded
     apart, each distinct one once per worker.
     """
     state = worker_state("tokenizer")
-    if state.get("path") != tokenizer_path:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        state.update(path=tokenizer_path, tokenizer=Tokenizer.from_file(tokenizer_path), known={})
-    known = state["known"]
-    if len(known) > KNOWN_PIECES:
+    known = state.get("known")
+    if known is None or known.path != tokenizer_path:
+        known = state["known"] = KnownPieces(tokenizer_path)
+    if known.n > KNOWN_PIECES:
         known.clear()
-    pieces = []
-    for text in texts:
-        text = text or ""
-        # of each piece but the first, the leading space is left out
-        if re.search(r" (?:\s|\Z)", text):
-            cut = re.split(r"(?= \S)", text)
-            cut[1:] = [p[1:] for p in cut[1:]]
-        else:
-            cut = text.split(" ")
-        pieces.append(cut)
-    new = list(set().union(*(p[1:] for p in pieces)) - known.keys())
-    encode = state["tokenizer"].encode_batch_fast
-    for p, e in zip(new, encode([f" {p}" for p in new], add_special_tokens=False)):
-        known[p] = np.array(e.ids, "<u4").tobytes()
-    firsts = encode([p[0] for p in pieces], add_special_tokens=False)
-    return [np.array(e.ids, "<u4").tobytes() + b"".join(map(known.__getitem__, p[1:])) for e, p in zip(firsts, pieces)]
+    cut = text_pieces(texts.fill_null(""))
+    pieces, first = cut.flatten(), np.concatenate([[0], np.cumsum(cut.value_lengths().to_numpy())]).astype(np.int64)
+    later = np.ones(len(pieces), bool)
+    later[first[:-1]] = False
+    rows = np.empty(len(pieces), np.int64)
+    rows[later] = known.find(pieces.filter(pa.array(later)), True)
+    rows[~later] = known.find(pieces.filter(pa.array(~later)), False)
+    begin = known.ends[rows - 1]
+    size = known.ends[rows] - begin
+    to = np.concatenate([[0], np.cumsum(size)])
+    return known.ids[np.repeat(begin - to[:-1], size) + np.arange(to[-1])], np.diff(to[first])
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 2) -> DataFrame:
@@ -182,15 +239,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     from tokenizers import Tokenizer
 
     width = max(Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1, end_id, 1).bit_length()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer = TaskContext.get().partitionId(), None
         name = f"{path}/tokens-{part:06d}.bits"
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=ENCODED_BYTES):
             writer = writer or TokenWriter(name, width)
-            ids = [x + end for x in encode_texts(tokenizer_path, block.column("text").to_pylist())]
-            writer.add(block.column("doc_id").cast(pa.int64()), np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids]))
+            ids, counts = encode_texts(tokenizer_path, block.column("text"))
+            writer.add(block.column("doc_id").cast(pa.int64()), np.insert(ids, np.cumsum(counts), end_id), counts + 1)
         if writer:
             n_docs, n_tokens = writer.close()
             yield pa.RecordBatch.from_pylist([{"file": name, "part": part, "n_docs": n_docs, "n_tokens": n_tokens}])
