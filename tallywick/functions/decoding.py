@@ -1,15 +1,18 @@
 """Decoding one JSON message into the declared incident record.
 
-Spark's ``from_json`` does the parsing on the JVM.  Its output is then
-corrected to the record rules:
-
-* a payload decodes only if it is one JSON object whose values fit the
-  declared types; an integer field needs a JSON integer in INT range, the
-  boolean field needs ``true`` or ``false``;
-* a bare ``NaN`` token becomes null, in text fields as in number fields
-  (``from_json`` renders it as the quoted text ``"NaN"`` in a text field);
-* text fields take any other scalar as its JSON text, ``2.0`` gives ``2.0``;
-* empty or blank payloads, truncated text, ``null`` and arrays are bad.
+A payload decodes if it is one JSON object (RFC 8259, except that a bare
+``NaN`` may stand for any value) whose values fit the declared types:
+
+* an integer field needs a JSON integer in INT range, the boolean field
+  ``true`` or ``false``, a double field any number or ``NaN``;
+* a text field takes any scalar as its literal text, ``14.50`` gives ``14.50``;
+* ``null`` gives null everywhere, a bare ``NaN`` in text and double fields.
+
+``from_json`` would respell numbers, drop the difference between a bare and a
+quoted value, and ignore what follows the first value.  So every scalar is
+first marked: ``"text"`` becomes ``"<mark>text"`` and ``14.50`` becomes
+``"14.50<mark>"``, and the payload is parsed as the only item of a list that
+another list follows.  All of it runs on the JVM.
 """
 
 from __future__ import annotations
@@ -20,56 +23,87 @@ from pyspark.sql import types as T
 
 from tallywick.schema import INCIDENT_FIELDS
 
-CORRUPT_FIELD = "_corrupt_record"
-
-_PARSE_SCHEMA = T.StructType(
-    [
-        T.StructField("record", T.StructType([T.StructField(n, t, True) for n, t in INCIDENT_FIELDS]), True),
-        T.StructField("end", T.IntegerType(), True),
-        T.StructField(CORRUPT_FIELD, T.StringType(), True),
-    ]
-)
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowNonNumericNumbers": "true",
-    "allowSingleQuotes": "false",
-}
-# The text from_json gives a text field that held a bare NaN token.
-_BARE_NAN_TEXT = '"NaN"'
-# After the object's closing brace only JSON whitespace may follow.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
-
-
-def parse_payload(payload: Column | str) -> Column:
-    """The raw parse: the 28 fields as ``record``, ``end`` and the corrupt-record text.
-
-    The payload is parsed as a value inside an object that goes on after it,
-    so text after the payload's own object makes the whole malformed.
+_MARK = "\x01"
+_SPACE = r" \t\n\r"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_LITERAL = r"true|false|null|NaN|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Anything else outside strings stays as it is and makes the parse fail.
+_SCALAR = rf"(?s){_STRING}|({_LITERAL})(?=[{_SPACE}]*(?:[,}}\]]|\z))"
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+# White space of blank payloads, as for keys.
+_BLANK = r"(?U)\A[\s\x1c-\x1f]*\z"
+
+_RECORD = T.StructType([T.StructField(_MARK + n, T.StringType()) for n, _ in INCIDENT_FIELDS] + [T.StructField("end", T.StringType())])
+_PARSED = T.ArrayType(T.ArrayType(_RECORD))
+_ANY = T.ArrayType(T.ArrayType(T.StringType()))
+
+
+def _as_list_item(payload: Column, last: str) -> Column:
+    """The payload with every scalar marked, as the only item of a list before the list of ``last``."""
+    return F.concat(F.lit("[["), F.regexp_replace(payload, _SCALAR, r'"$2\\u0001$1"'), F.lit(f"],[{last}]]"))
+
+
+def raw_record(payload: Column) -> Column:
+    """An array with one item: the marked fields of a payload, or null if it is not one JSON object.
+
+    The check of the parse is a lambda over it, so the parse is not evaluated twice.
+    """
+    parsed = F.array(F.from_json(_as_list_item(payload, '{"end":"1"}'), _PARSED, _STRICT))
+
+    def record(p: Column) -> Column:
+        alone = (F.size(p) == 2) & (F.size(F.get(p, F.lit(0))) == 1) & (F.get(F.get(p, F.lit(1)), F.lit(0)).getField("end") == "1")
+        return F.when(alone, F.get(F.get(p, F.lit(0)), F.lit(0)))
+
+    return F.transform(parsed, record)
+
+
+def is_json(payload: Column) -> Column:
+    """Whether a payload is exactly one JSON value."""
+    items = F.from_json(_as_list_item(payload, '"end"'), _ANY, _STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.size(F.get(items, F.lit(0))) == 1) & (F.get(F.get(items, F.lit(1)), F.lit(0)) == "end"), F.lit(False))
+
+
+def is_blank(payload: Column) -> Column:
+    return F.coalesce(payload, F.lit("")).rlike(_BLANK)
+
+
+def _field(record: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
+    """(the value, whether it fits the declared type)."""
+    raw = record.getField(_MARK + name)
+    quoted, bare = raw.startswith(_MARK), raw.endswith(_MARK)
+    literal = F.when(~quoted & bare, F.substring(raw, F.lit(1), F.length(raw) - 1))
+    missing = raw.isNull() | (raw == "null" + _MARK)
+    nan = raw == "NaN" + _MARK
+    if isinstance(dtype, T.StringType):
+        value = F.when(quoted, F.substring(raw, 2, 1 << 30)).when(~missing & ~nan, literal)
+        return value, quoted | missing | bare
+    if isinstance(dtype, T.DoubleType):
+        value = F.when(~missing & ~nan, literal.try_cast("double"))
+        return value, missing | nan | (value.isNotNull() & ~quoted)
+    if isinstance(dtype, T.BooleanType):
+        return F.when(literal == "true", True).when(literal == "false", False), missing | literal.isin("true", "false")
+    value = literal.try_cast("int")
+    return value, missing | value.isNotNull()
+
+
+def parse_record(payload: Column) -> Column:
+    """An array with one item: the 28 fields of a payload and ``decodes``, which tells whether they hold.
+
+    All of it stands in a lambda: as generated code, the checks of 28 fields
+    would make a method too large for the JVM to compile.
     """
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(F.concat(F.lit('{"record":'), c, F.lit(',"end":1}')), _PARSE_SCHEMA, _PARSE_OPTIONS)
-
-
-def decodes(parsed: Column, payload: Column | str) -> Column:
-    """True when the payload is a well-formed object whose values fit the schema."""
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return (
-        F.coalesce(parsed.getField("end") == 1, F.lit(False))
-        & parsed.getField("record").isNotNull()
-        & parsed.getField(CORRUPT_FIELD).isNull()
-        & F.coalesce(c.rlike(_ENDS_AS_OBJECT), F.lit(False))
-    )
-
-
-def record_fields(parsed: Column) -> list[Column]:
-    """The 28 fields of a parsed payload, with bare NaN tokens turned into null."""
-    out = []
-    for name, dtype in INCIDENT_FIELDS:
-        v = parsed.getField("record").getField(name)
-        if isinstance(dtype, T.StringType):
-            v = F.when(v == F.lit(_BARE_NAN_TEXT), F.lit(None).cast("string")).otherwise(v)
-        elif isinstance(dtype, T.DoubleType):
-            v = F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
-        out.append(v.alias(name))
-    return out
+
+    def checked(record: Column) -> Column:
+        fields = [_field(record, name, dtype) for name, dtype in INCIDENT_FIELDS]
+        fits = record.isNotNull()
+        for _, fit in fields:
+            fits = fits & F.coalesce(fit, F.lit(False))
+        return F.struct(*[value.alias(name) for (name, _), (value, _) in zip(INCIDENT_FIELDS, fields)], fits.alias("decodes"))
+
+    return F.transform(raw_record(payload), checked)
+
+
+def wrong_fields(payload: Column) -> Column:
+    """The names of the fields whose values don't fit, in declared order, joined by commas."""
+    record = F.get(raw_record(payload), F.lit(0))
+    return F.concat_ws(",", *[F.when(~F.coalesce(_field(record, name, dtype)[1], F.lit(False)), name) for name, dtype in INCIDENT_FIELDS])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.decoding import decodes, parse_payload, record_fields
+from tallywick.functions.decoding import is_blank, is_json, parse_record, wrong_fields
 from tallywick.schema import INCIDENT_COLUMNS
 
 DECODED_FLAG = "decoded"
@@ -18,15 +18,14 @@ def flag_messages(feed: DataFrame, payload: str = "payload") -> DataFrame:
     :func:`decoded_records` and :func:`bad_messages`, or count both sides.
     Fields are null on rows that do not decode.
     """
-    parsed = parse_payload(F.col(payload))
     # The parse is evaluated once per row inside a one-element explode: a
     # filter on the decoded flag cannot be pushed below a generator, so the
     # optimizer cannot copy the parse into the filter and run it twice.
-    once = feed.select(*[F.col(c) for c in feed.columns], F.explode(F.array(parsed)).alias("_parsed"))
+    once = feed.select(*[F.col(c) for c in feed.columns], F.explode(parse_record(F.col(payload))).alias("_record"))
     return once.select(
         *[F.col(c) for c in feed.columns],
-        *record_fields(F.col("_parsed")),
-        decodes(F.col("_parsed"), F.col(payload)).alias(DECODED_FLAG),
+        *[F.col(f"_record.{name}") for name in INCIDENT_COLUMNS],
+        F.col("_record.decodes").alias(DECODED_FLAG),
     )
 
 
@@ -52,6 +51,21 @@ def quarantine(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return bad_messages(flag_messages(feed), keep)
 
 
+def reasons(bad: DataFrame, payload: str = "payload") -> DataFrame:
+    """Messages that do not decode, each with the first ``reason`` that holds and, for ``wrong_type``, its ``wrong_fields``.
+
+    Reasons are ``blank``, ``not_json``, ``not_object`` and ``wrong_type``.
+    """
+    reason = (
+        F.when(is_blank(F.col(payload)), "blank")
+        .when(~is_json(F.col(payload)), "not_json")
+        .when(~F.col(payload).rlike(r"\A[ \t\n\r]*\{"), "not_object")
+        .otherwise("wrong_type")
+    )
+    named = bad.withColumn("reason", reason)
+    return named.withColumn("wrong_fields", F.when(F.col("reason") == "wrong_type", wrong_fields(F.col(payload))))
+
+
 def fail_on_bad(flagged: DataFrame) -> DataFrame:
     """Strict mode: raise on the first message that does not decode.
 

@@ -10,12 +10,13 @@ from tallywick.functions.keys import normalize_key
 from tallywick.functions.patterns import gun_status_matches, gun_status_present
 from tallywick.operators.batching import assign_batches
 from tallywick.operators.counts import count_by_key, key_column, match_counts
-from tallywick.operators.decode import DECODED_FLAG, bad_messages, decoded_records, flag_messages
+from tallywick.operators.decode import DECODED_FLAG, bad_messages, decoded_records, flag_messages, reasons
 from tallywick.operators.dedupe import dedupe_offsets
 from tallywick.operators.ranking import rank_all, top_n_per_group
 from tallywick.schema import DEFAULT_BATCH_SECONDS, DEFAULT_TOP_N, INCIDENT_COLUMNS, PLACE, STATE
 from tallywick.session import use_utc
 from tallywick.sources.feed import read_feed
+from tallywick.sources.tables import read_table
 
 
 # Reference SQL over the tables registered as views under their names
@@ -68,6 +69,25 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad_messages(_flagged(spark, tables_dir))
 
 
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that do not decode, each with the reason and the fields that have a wrong type."""
+    return reasons(bad_messages(_flagged(spark, tables_dir)))
+
+
+def late_rows_per_batch(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
+    """Per batch, how many messages were delivered, and how many of them in a later micro-batch than the batch's first.
+
+    Copies of a message in the feed do not multiply its deliveries.
+    """
+    use_utc(spark)
+    batches = read_feed(spark, tables_dir).groupBy("feed_offset").agg(F.min("arrival_ts").alias("arrival_ts"))
+    read = read_table(spark, tables_dir, "feed_read_log").groupBy("feed_offset", "micro_batch").agg(F.count("*").alias("n"))
+    # A batch has few micro-batches, so their counts are all that is compared with its first.
+    counts = read.join(batches, "feed_offset").groupBy(batch_end("arrival_ts", seconds).alias("batch_time"), "micro_batch").agg(F.sum("n").alias("n"))
+    first = counts.groupBy("batch_time").agg(F.sum("n").alias("deliveries"), F.min_by("n", "micro_batch").alias("in_first"))
+    return first.select(batch_text("batch_time").alias("batch_text"), "deliveries", (F.col("deliveries") - F.col("in_first")).alias("late_rows"))
+
+
 def assign_feed_batches(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """Each message's processing batch, labelled by the interval's end."""
     use_utc(spark)

@@ -123,6 +123,16 @@ def top_places_from_totals(spark: SparkSession, tables_dir: str, n: int = DEFAUL
     return _top_from_totals(spark, tables_dir, "place_totals", n)
 
 
+def report_over_logs(states: DataFrame, places: DataFrame, matches: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The batch-mode report over any three logs: two of (name, quantity) and one of (quantity)."""
+
+    def top(log: DataFrame) -> DataFrame:
+        summed = log.groupBy("name").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+        return top_n(summed, n).withColumn("position", F.col("position").cast("int"))
+
+    return _report(top(states), top(places), "quantity", matches.agg(F.sum("quantity").cast("bigint").alias("quantity")))
+
+
 def _report(states: DataFrame, places: DataFrame, quantity: str, matches: DataFrame) -> DataFrame:
     def part(metric: str, df: DataFrame) -> DataFrame:
         return df.select(F.lit(metric).alias("metric"), "position", "name", F.col(quantity).alias("quantity"))

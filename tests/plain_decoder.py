@@ -35,18 +35,36 @@ class Bad(Exception):
 
 def decode(payload: str | None) -> dict | None:
     """The decoded record, or None when the message does not decode."""
-    if payload is None:
-        return None
+    return None if reason(payload) else {f: _field(f, _parse(payload).get(f)) for f in FIELDS}
+
+
+def _constant(token):
+    if token != "NaN":
+        raise ValueError(token)
+    return _Const(token)
+
+
+def _parse(payload):
+    return json.loads(payload, parse_float=_Num, parse_int=_Num, parse_constant=_constant)
+
+
+def reason(payload: str | None) -> tuple[str, str | None] | None:
+    """Why a message does not decode, and the fields of a wrong type; None if it decodes."""
+    if not (payload or "").strip():
+        return "blank", None
     try:
-        obj = json.loads(payload, parse_float=_Num, parse_int=_Num, parse_constant=_Const)
+        obj = _parse(payload)
     except ValueError:
-        return None
+        return "not_json", None
     if not isinstance(obj, dict):
-        return None
-    try:
-        return {f: _field(f, obj.get(f)) for f in FIELDS}
-    except Bad:
-        return None
+        return "not_object", None
+    wrong = []
+    for f in FIELDS:
+        try:
+            _field(f, obj.get(f))
+        except Bad:
+            wrong.append(f)
+    return ("wrong_type", ",".join(wrong)) if wrong else None
 
 
 def _field(name, v):
@@ -60,7 +78,7 @@ def _field(name, v):
         raise Bad
     if name in DOUBLE_FIELDS:
         if isinstance(v, _Const):
-            return None if v == "NaN" else float(v)
+            return None
         if isinstance(v, _Num):
             return float(v)
         raise Bad
@@ -70,14 +88,14 @@ def _field(name, v):
         raise Bad
     # text field
     if isinstance(v, _Const):
-        return None if v == "NaN" else str(v)
+        return None
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, _Num):
         return str(v)
     if isinstance(v, str):
         return v
-    return json.dumps(v, separators=(",", ":"))
+    raise Bad
 
 
 def same_value(a, b) -> bool:

@@ -3,7 +3,7 @@ import pytest
 from tallywick.plans import feed_jobs
 from tests.conftest import data_dir
 from tests.helpers import feed_rows, norm_value
-from tests.plain_decoder import FIELDS, decode
+from tests.plain_decoder import FIELDS, decode, reason
 
 SCALES = ["odd", "sf0.001", "sf0.01"]
 
@@ -51,6 +51,43 @@ CASES = [
     ("null", None),
     ("[1, 2]", None),
     ('{"state": "Ohio"} trailing', None),
+    ('{"state":"Ohio"},"x":{"a":1}', None),
+    ('{"state":"Ohio"}],"x":[{"a":1}', None),
+    ('{"state":"Ohio"}],[{"a":1}', None),
+    ('{"state":"Ohio"}]] [[', None),
+    ('{"a":1},{"state":"Ohio"}', None),
+    ('1,"record":{"state":"Ohio"}', None),
+    ('{"state": {"a": 1}}', None),
+    ('{"state": [1]}', None),
+    ('{"latitude": "NaN"}', None),
+    ('{"latitude": Infinity}', None),
+    ('{"other": Infinity}', None),
+    ('{"other": [NaN, {"b": -1.5e+3, "c": "x"}, [], {}], "state": "a"}', {"state": "a"}),
+    ('{"state": 14.50, "notes": 1e3, "address": -0}', {"state": "14.50", "notes": "1e3", "address": "-0"}),
+    (r'{"state": "\"NaN\"", "notes": "a\\\\", "address": "\u0001A\\u0041"}', {"state": '"NaN"', "notes": "a\\\\", "address": "\x01A\\u0041"}),
+    ('{"state": "{a}", "notes": "[1]", "address": "12", "date": ""}', {"state": "{a}", "notes": "[1]", "address": "12", "date": ""}),
+    ('{"st\\u0061te": "Ohio"}', {"state": "Ohio"}),
+    ('{"state": "a", "state": "b"}', {"state": "b"}),
+    ('{"latitude": -0.5E-2, "n_killed": -7}', {"latitude": -0.005, "n_killed": -7}),
+    ('{"n_killed": 01}', None),
+    ('{"n_killed": +1}', None),
+    ('{"latitude": .5}', None),
+    ('{"state": Ohio}', None),
+    ("{'state': 'Ohio'}", None),
+    ('{state: "Ohio"}', None),
+    ('{1: 2}', None),
+    ('{"state": "a" "b"}', None),
+    ('{"state": "a",}', None),
+    ('{"state": "line\nfeed"}', None),
+    ('{"state": "bad \\x escape"}', None),
+    ('{"state": "a\x01"}', None),
+    ('{"state": "open', None),
+    ('"text"', None),
+    ("NaN", None),
+    ("{}", {"state": None}),
+    ('{"notes": "' + "\\n\\u00e9x" * 100_000 + '", "state": true}', {"state": "true", "notes": "\nÉx".lower() * 100_000}),
+    ("\u00a0\x1f", None),
+    ('\x0b{"state": "a"}', None),
     ('{"state": " \\u00a0Ohio\\t"}', {"state": "  Ohio\t"}),
 ]
 
@@ -72,6 +109,16 @@ def test_decoding_cases(spark):
                 assert row[k] == v, payload
 
 
+def test_reasons(spark):
+    from tallywick.operators.decode import quarantine, reasons
+
+    more = ['{"n_killed": "3", "notes": {}, "x": [], "incident_id": 1.5}', '{"n_killed": "3"} x']
+    payloads = [p for p, _ in CASES] + more + [None]
+    table = spark.createDataFrame([(i, "kinesis", None, p) for i, p in enumerate(payloads)], "feed_offset long, channel string, arrival_ts timestamp, payload string")
+    got = {r.feed_offset: (r.reason, r.wrong_fields) for r in reasons(quarantine(table)).collect()}
+    assert got == {i: reason(p) for i, p in enumerate(payloads) if reason(p)}
+
+
 def test_decoding_checks_every_field_even_when_one_is_used(spark):
     """Reading one field must still reject a message with a bad value elsewhere."""
     from datetime import datetime

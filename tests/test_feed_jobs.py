@@ -1,5 +1,6 @@
 from collections import Counter
 
+import duckdb
 import pytest
 
 from tallywick.plans import feed_jobs
@@ -15,7 +16,7 @@ from tests.helpers import (
     rows_of_duck,
     top_per_batch,
 )
-from tests.plain_decoder import decode
+from tests.plain_decoder import decode, reason
 
 SCALES = ["odd", "sf0.01"]
 
@@ -139,3 +140,23 @@ def test_batch_boundaries(spark):
     df = assign_batches(spark.createDataFrame(rows, "arrival_ts timestamp"))
     got = [r.batch_text for r in df.orderBy(F.col("arrival_ts").desc()).collect()]
     assert got == ["2026-03-02 00:00:40", "2026-03-02 00:00:20", "1970-01-01 00:00:00"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_late_rows_per_batch(spark, scale):
+    folder = data_dir(scale)
+    batch_of = {row[0]: batch_text(row[4]) for row in feed_rows(folder)}
+    read = {}
+    for offset, micro_batch in duckdb.sql(f"SELECT feed_offset, micro_batch FROM '{folder}/feed_read_log.parquet'").fetchall():
+        if offset in batch_of:
+            read.setdefault(batch_of[offset], []).append(micro_batch)
+    want = Counter((b, len(m), sum(x > min(m) for x in m)) for b, m in read.items())
+    assert rows_of(feed_jobs.late_rows_per_batch(spark, folder)) == want
+
+
+def test_quarantine_reasons(spark):
+    folder = data_dir("sf0.01")
+    want = Counter((row[0], row[5], *reason(row[5])) for row in feed_rows(folder) if reason(row[5]))
+    got = feed_jobs.quarantine_reasons(spark, folder)
+    assert got.columns == ["feed_offset", "channel", "arrival_ts", "payload", "reason", "wrong_fields"]
+    assert rows_of(got.drop("channel", "arrival_ts")) == want

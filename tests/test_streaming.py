@@ -8,10 +8,13 @@ import pytest
 
 from tallywick.operators.counts import keyed_metric_counts
 from tallywick.plans import stream_jobs
+from tallywick.plans.report_jobs import report_over_logs
+from tallywick.schema import METRIC_TABLES
 from tallywick.sources.feed import stream_feed
 from tallywick.streaming.pipeline import (
     MetricsSink,
     PipelineConfig,
+    metric_tables,
     read_metric_log,
     read_quarantine,
     read_stream_archive,
@@ -53,9 +56,36 @@ def expected_totals(folder, normalized=False, channel="kinesis"):
     return Counter({(m, k, q): 1 for (m, k), q in out.items()})
 
 
-def test_stream_batch_metrics(spark, tmp_dir):
+def expected_report(log):
+    out = Counter()
+    for metric in ("state", "city_or_county"):
+        sums = Counter()
+        for (m, _, _, name, q), n in log.items():
+            if m == metric:
+                sums[name] += q * n
+        ranked = sorted(sums.items(), key=lambda kq: (-kq[1], kq[0] is not None, kq[0] or ""))[:10]
+        out.update((metric, i, name, q) for i, (name, q) in enumerate(ranked, 1))
+    out["gun_stolen", 1, None, sum(q * n for (m, _, _, _, q), n in log.items() if m == "gun_stolen")] += 1
+    return out
+
+
+def test_report_from_stream(spark, tmp_dir):
+    folder = data_dir(SCALE)
+    assert rows_of(stream_jobs.report_from_stream(spark, folder, root=tmp_dir)) == expected_report(expected_log(folder))
+    for table in ("top_state_log", "top_place_log", "match_log"):
+        assert metric_tables(spark, tmp_dir).read(table).schema == METRIC_TABLES[table]
+
+
+def test_stream_batch_metrics(spark, tmp_dir, capsys):
     folder = data_dir(SCALE)
     assert rows_of(stream_jobs.stream_batch_metrics(spark, folder, root=tmp_dir)) == expected_log(folder)
+    # The first ten raw lines of each batch are printed.
+    lines = {}
+    for offset, _, _, _, ts, payload in feed_rows(folder, "kinesis"):
+        lines.setdefault(batch_text(ts), []).append((offset, payload))
+    printed = capsys.readouterr().out
+    first = [f"{b} {i} {p}\n" for b in sorted(lines) for i, (_, p) in enumerate(sorted(lines[b])[:10], 1)]
+    assert printed.count("\n") >= len(first) and all(line in printed for line in first)
     # The archive holds every decoded kinesis record once, with one key per batch.
     archive = read_stream_archive(spark, tmp_dir)
     got = Counter(tuple(r[f] for f in ("incident_id", "state", "gun_stolen")) for r in archive.collect())
@@ -137,6 +167,11 @@ def test_stream_equals_table_across_micro_batches_and_restarts(spark, tmp_dir):
             stamp = 1_700_000_000 + files.index(f)
             os.utime(f"{watched}/{f}", (stamp, stamp))
 
+    def report():
+        tables = metric_tables(spark, root)
+        logs = [tables.read(t).withColumnRenamed(n, "name") for t, n in (("top_state_log", "state_name"), ("top_place_log", "place_name"))]
+        return rows_of(report_over_logs(*logs, tables.read("match_log")))
+
     # First run sees two files, one per micro-batch; then the job stops.
     deliver(files[:2])
     run_to_end(stream_feed(spark, watched, "kinesis", max_files_per_trigger=1), root, checkpoint, config)
@@ -144,12 +179,18 @@ def test_stream_equals_table_across_micro_batches_and_restarts(spark, tmp_dir):
     deliver(files[2:])
     run_to_end(stream_feed(spark, watched, "kinesis", max_files_per_trigger=1), root, checkpoint, config)
     assert rows_of(read_metric_log(spark, root)) == expected_log(folder)
+    assert report() == expected_report(expected_log(folder))
     # Replaying the last micro-batch, as after a crash before its commit, leaves one copy.
     last = spark.read.parquet(f"{src}/{files[-1]}").where("channel = 'kinesis'")
     MetricsSink(root, config, writer_tag(checkpoint))(last, len(files) - 1)
     assert rows_of(read_metric_log(spark, root)) == expected_log(folder)
-    archived = read_stream_archive(spark, root).count()
-    assert archived == len(decoded_feed(folder, "kinesis"))
+    assert read_stream_archive(spark, root).count() == len(decoded_feed(folder, "kinesis"))
+    # A micro-batch that stopped before its commit is not seen in any table.
+    tables = metric_tables(spark, root)
+    left = spark.createDataFrame([("2026-03-02 00:00:20", "left over", 9)], METRIC_TABLES["top_state_log"])
+    write_id = f"{writer_tag(checkpoint)}-{len(files):012d}"
+    left.write.parquet(f"{tables.root}/top_state_log.parquet/write_id={write_id}")
+    assert rows_of(read_metric_log(spark, root)) == expected_log(folder)
 
 
 def test_running_totals_replay_is_not_folded_twice(spark, tmp_dir):
