@@ -7,8 +7,9 @@ characters equally frequent (chi-squared), do they rise above and fall below the
 median as often as chance has it (runs), and is each independent of the one
 before (serial correlation)?  A string that passes all three may be random.
 How surprising it would be as ordinary text follows from the characters of the
-whole corpus, and a Benjamini-Hochberg threshold for each class of lengths
-bounds the share of false reports.
+whole corpus: words in capitals are compared with words, whatever their case,
+and the joints of names like ``LOG_FILE`` with spaces.  A Benjamini-Hochberg
+threshold for each class of lengths bounds the share of false reports.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ ENCODINGS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "BASE36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
@@ -82,6 +85,21 @@ def passes_battery(string: str) -> tuple[str, float] | None:
     return (name, least) if least >= LEAST_P else None
 
 
+def text_costs(seen: dict[int, int]) -> tuple[dict[str, float], dict[str, float]]:
+    """Bits that a character costs in ordinary text, from the bytes of the corpus: in mixed case, and where all letters have one case.
+
+    ``_`` and ``-`` join words, so they cost what a space does.
+    """
+    characters = sorted(set("".join(ENCODINGS.values())) - {"_", "-"} | {" "})
+    n = {c: seen.get(ord(c), 0) + 1 for c in characters}
+    everything = sum(n.values())
+    mixed = {c: -math.log2(n[c] / everything) for c in characters}
+    one_case = {c: -math.log2((n[c.lower()] + n[c.upper()] if c.isalpha() else n[c]) / everything) for c in characters}
+    for cost in (mixed, one_case):
+        cost["_"] = cost["-"] = cost[" "]
+    return mixed, one_case
+
+
 def length_class(length: int) -> int:
     return int(math.log2(length) * 2)
 
@@ -116,10 +134,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
 
     texts = documents.select("doc_id", "text")
     seen = {r.byte: r.n for r in texts.select("text").mapInArrow(count, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    characters = "".join(sorted(set("".join(ENCODINGS.values()))))
-    everything = sum(seen.get(ord(c), 0) + 1 for c in characters)
-    # bits that a character costs in ordinary text
-    cost = {c: -math.log2((seen.get(ord(c), 0) + 1) / everything) for c in characters}
+    mixed, one_case = text_costs(seen)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -135,6 +150,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
                     bits = 0
                     if test:
                         body = m[0].rstrip("=")
+                        cost = one_case if body.isupper() or body.islower() else mixed
                         bits = int(min(max(sum(cost[c] for c in body) - len(body) * math.log2(len(ENCODINGS[test[0]])), 0), MOST_SURPRISE))
                     others.append({"start": m.start(), "end": m.end(), "class": length_class(m.end() - m.start()), "bits": bits})
                 known.append([{"start": s, "kind": k, "end": e} for s, k, e in base])

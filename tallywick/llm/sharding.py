@@ -20,13 +20,13 @@ def assign_shards(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """``documents`` with ``shard``, a string of hash bits, and ``shard_bytes``, the UTF-8 bytes of the shard's texts.
 
     No shard exceeds ``max_bytes``, except one that holds a single longer text
-    or only rows that are equal in all columns.  Null texts count as empty.
+    or only rows of the same id and text.  Null texts count as empty.
     The directory is a table: it is joined to the documents, never collected.
     """
     own = [c for c in documents.columns if c not in ("shard", "shard_bytes")]
     hashed = documents.select(
         *[F.col(f"`{c}`") for c in own],
-        F.shiftrightunsigned(F.xxhash64(*[F.col(f"`{c}`") for c in own]), 64 - HASH_BITS).alias("__hash"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("__hash"),
     )
     sizes = stored(
         hashed.select("__hash", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")).groupBy("__hash").agg(F.sum("bytes").alias("bytes")),
