@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.session import new_work_dir
 
@@ -32,6 +32,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    It does so once the JVM of the driver has collected what refers to them, which may otherwise take half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def worker_state(name: str) -> dict:
     """A dict that outlives one task: Python workers are reused, but functions sent
     by value get fresh module globals each time."""

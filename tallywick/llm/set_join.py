@@ -10,7 +10,7 @@ partners that differ by one shingle there and replaces two plain ones.  The
 split between the two kinds is the one of least estimated cost.
 
 A passage that many documents quote gives them common segments, though they are
-not alike.  There are therefore an eighth more segments than needed: a set
+not alike.  There are therefore a few more segments than needed: a set
 that has few such common segments does without them and still shares another
 one with each of its partners.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tallywick.llm.blocks import BASE, mix, shingle_sets, stored, text_blocks
+from tallywick.llm.blocks import BASE, free_shuffle_files, mix, shingle_sets, stored, text_blocks
 from tallywick.llm.components import connected_components
 
 # What a short segment, which unrelated documents may share, costs in index entries.
@@ -56,7 +56,7 @@ def allocation(percent: int, largest: int, short: int) -> tuple[int, int, int, i
     as many where one entry may stand for a deletion segment.
     """
     h = 2 * largest * (100 - percent) // (100 + percent)
-    spare = h // 8
+    spare = h // 12
     needed = h + 1 + spare
     best = None
     for share in range(0, 11):
@@ -170,16 +170,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     entries = texts.select("text").mapInArrow(_entries(shingle_words, percent, short_segment), "key long, node long, tag long")
     same_key = W.partitionBy("key")
     segments = stored(
-        entries.withColumn("low", F.min("node").over(same_key))
-        .withColumn("high", F.max("node").over(same_key))
+        entries.repartition("key")  # one shuffle serves the distinct rows and the windows
+        .distinct()
+        .select("*", F.min("node").over(same_key).alias("low"), F.max("node").over(same_key).alias("high"), F.count("*").over(same_key).alias("n"))
         .where("low < high")
-        .select("key", "node", "tag")
-        .distinct(),
+        .selectExpr("key", "node", "tag", f"n > {COMMON_SETS} AS common"),
         "shared-segments",
-    ).selectExpr("key", "node", "tag & 3 AS role", "(tag & 4294967295) >> 2 AS spare", "tag >> 32 AS size")
-    common = segments.groupBy("key").agg(F.count("*").alias("n")).selectExpr("key", f"n > {COMMON_SETS} AS common")
-    n_common = F.count_if("common").over(W.partitionBy("node", F.expr("role & 2")))
-    segments = segments.join(common, "key").withColumn("n_common", n_common).where("NOT common OR n_common > spare").drop("common", "n_common", "spare")
+    )
+    free_shuffle_files(documents.sparkSession)  # by far the largest shuffle
+    n_common = F.count_if("common").over(W.partitionBy("node", F.expr("tag & 2")))
+    segments = segments.withColumn("n_common", n_common).where("NOT common OR n_common > (tag & 4294967295) >> 2")
+    segments = segments.selectExpr("key", "node", "tag & 3 AS role", "tag >> 32 AS size")
     segments = stored(segments, "useful-segments")
     # Near copies meet at most of their segments; where the same sets meet in the same roles, one segment is enough.
     met = segments.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", "role", F.lit(k))).alias(f"x{k}") for k in range(2)]).where("n > 1")

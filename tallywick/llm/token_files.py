@@ -35,10 +35,10 @@ from tallywick.session import new_work_dir
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 # A worker forgets the pieces it has encoded once it knows this many.
-KNOWN_PIECES = 2_000_000
+KNOWN_PIECES = 1_200_000
 # So many new pieces are encoded as one text.
 JOINED_PIECES = 1000
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 
 def pack(ids: np.ndarray, width: int) -> np.ndarray:
