@@ -170,11 +170,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     entries = texts.select("text").mapInArrow(_entries(shingle_words, percent, short_segment), "key long, node long, tag long")
     same_key = W.partitionBy("key")
     segments = stored(
-        entries.repartition("key")  # one shuffle serves the distinct rows and the windows
-        .distinct()
-        .select("*", F.min("node").over(same_key).alias("low"), F.max("node").over(same_key).alias("high"), F.count("*").over(same_key).alias("n"))
+        entries.select("*", F.min("node").over(same_key).alias("low"), F.max("node").over(same_key).alias("high"), F.count("*").over(same_key).alias("n"))
         .where("low < high")
-        .selectExpr("key", "node", "tag", f"n > {COMMON_SETS} AS common"),
+        .selectExpr("key", "node", "tag", f"n > {COMMON_SETS} AS common")
+        .distinct(),  # needs no further shuffle
         "shared-segments",
     )
     free_shuffle_files(documents.sparkSession)  # by far the largest shuffle
