@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallywick.llm.blocks import stored
 
-# Documents of one source are dealt by hash into groups of about this many for the choice of extra copies.
-GROUP_ROWS = 20_000
+# So many seeds are tried for each source's draws; the one whose words come nearest to the target is used.
+SEEDS = 16
+_STEPS = 1 << 40
 
 
 def n_words(text: str = "text") -> Column:
@@ -17,7 +18,7 @@ def n_words(text: str = "text") -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """(source, source_size, n_docs, target) from one row per document (source, size).
+    """(source, source_size, target) from one row per document (source, size).
 
     Sources in code point order, null last, take ``weights`` in turn and share
     the total size.  A target stops at ``max_repeats`` times its source's size;
@@ -25,7 +26,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     the share at which a source is full, the full ones come first, so running
     sums find the level of the rest.  These windows see one row per source.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = (F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     weighted = totals.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn.cast("int") + 1))
     filling = W.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
@@ -37,50 +38,54 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     levelled = weighted.withColumn("level", level).withColumn("full", F.col("level") * F.col("weight") > max_repeats * F.col("source_size"))
     common = F.min(F.when(~F.col("full"), F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everything)["level"]
     return levelled.withColumn("common", common).select(
-        "source", "source_size", "n_docs",
+        "source", "source_size",
         F.when(F.col("full"), max_repeats * F.col("source_size")).otherwise(F.col("common") * F.col("weight")).cast("double").alias("target"),
     )
 
 
+def _copies(draw: Column, rate: Column, seed: Column) -> Column:
+    """floor(rate), and one more if the document's hashed draw falls below the fraction."""
+    return F.floor(rate) + (F.pmod(F.xxhash64(draw, seed), F.lit(_STEPS)) / _STEPS < rate - F.floor(rate)).cast("long")
+
+
+def source_rates(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+    """(of, source_size, target, rate, seed) for each source, from ``sizes`` (source, size, draw).
+
+    A few long documents can make up much of a small source, and one set of
+    draws may then miss the target by far, so the best of ``SEEDS`` is taken.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = source_targets(sizes, weights, max_repeats).withColumn("rate", rate).withColumnRenamed("source", "of")
+    rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    words = [F.sum(F.col("size") * _copies(F.col("draw"), F.col("rate"), F.lit(k))) for k in range(SEEDS)]
+    sums = rated.groupBy("of", "source_size", "target", "rate").agg(F.array(*words).alias("words"))
+    gaps = F.transform("words", lambda taken, k: F.struct(F.abs(taken - F.col("target")).alias("gap"), k.alias("seed")))
+    return sums.select("of", "source_size", "target", "rate", F.array_min(gaps)["seed"].alias("seed"))
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    return stored(documents.select("doc_id", "source", n_words().alias("size"), F.xxhash64("doc_id", "text").alias("draw")), "document-sizes")
+
+
 def copies_per_document(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for each row of ``documents`` (doc_id, text, source).
 
     With r = target / source size, a document is taken floor(r) times, and once
-    more with probability r - floor(r).  The extra copies are drawn by hash,
-    spread evenly over documents of similar size, so that a source's words come
-    near its target.  Reruns draw the same.  A null text has size 0.
+    more with probability r - floor(r), by a draw hashed from its id and text:
+    reruns draw the same, and so do equal rows.  A null text has size 0.
     """
-    sizes = stored(documents.select("doc_id", "source", n_words().alias("size"), F.xxhash64("doc_id", "text").alias("draw")), "document-sizes")
-    targets = source_targets(sizes, weights, max_repeats)
-    rated = (
-        sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select("doc_id", "source", "size", "draw", "source_size", "n_docs", "target")
-        .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-        .withColumn("group", F.pmod(F.xxhash64("draw"), F.ceil(F.col("n_docs") / GROUP_ROWS)))
-    )
-    # In a group sorted by size, every (1/fraction)-th document gets the extra copy, from a hashed start.
-    place = F.row_number().over(W.partitionBy("source", "group").orderBy("size", "draw", "doc_id"))
-    start = F.pmod(F.xxhash64("source", "group"), F.lit(1_000_003)) / 1_000_003
-    fraction = F.col("rate") - F.floor("rate")
-    extra = F.floor(start + F.col("place") * fraction) - F.floor(start + (F.col("place") - 1) * fraction)
-    return rated.withColumn("place", place).select(
-        "doc_id", "source", "size", "source_size", "target", "draw", (F.floor("rate") + extra).cast("long").alias("copies")
-    )
+    sizes = _sizes(documents)
+    rated = sizes.join(source_rates(sizes, weights, max_repeats), F.col("source").eqNullSafe(F.col("of")))
+    copies = _copies(F.col("draw"), F.col("rate"), F.col("seed"))
+    return rated.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """``documents`` with every row repeated as often as the mix takes it; all columns stay."""
-    copies = copies_per_document(documents, weights, max_repeats)
-    taken = copies.groupBy("draw", "source").agg(F.sum("copies").alias("__taken"), F.count("*").alias("__rows"))
-    taken = taken.where("__taken > 0").withColumnsRenamed({"draw": "__draw", "source": "__source"})
-    # Rows with equal ids and texts share what the mix takes of them.
-    row = F.row_number().over(W.partitionBy("__draw", "__source").orderBy(F.lit(1)))
-    share = F.expr("floor(__taken * __row / __rows) - floor(__taken * (__row - 1) / __rows)").cast("int")
+    rates = source_rates(_sizes(documents), weights, max_repeats).select(F.col("of").alias("__of"), F.col("rate").alias("__rate"), F.col("seed").alias("__seed"))
+    copies = _copies(F.xxhash64("doc_id", "text"), F.col("__rate"), F.col("__seed")).cast("int")
     return (
-        documents.withColumn("__draw", F.xxhash64("doc_id", "text"))
-        .join(taken, "__draw")
-        .where(F.col("source").eqNullSafe(F.col("__source")))
-        .withColumn("__row", row)
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), share)))
+        documents.join(rates, F.col("source").eqNullSafe(F.col("__of")))
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies)))
         .select(*[F.col(f"`{c}`") for c in documents.columns])
     )
