@@ -61,6 +61,21 @@ def sentences(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return bounds, np.searchsorted(offsets, bounds, side="right") - 1, np.searchsorted(bounds, start, side="right") - 1, hashes
 
 
+def gather_evidence(logit: np.ndarray, bias: float, doc: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """(part with which each sentence counts, evidence of each document beside the background), for training and scoring alike.
+
+    Sentences that are likelier toxic than not count in full.  In a document without any, only the
+    strongest counts (equal ones share), or a long text would gather enough of the harmless ones.
+    """
+    added = np.maximum(np.logaddexp(0, logit) - np.logaddexp(0, bias), 0)
+    likely = logit >= 0
+    strongest = np.zeros(n_docs)
+    np.maximum.at(strongest, doc, added)
+    tied = (added == strongest[doc]) & (np.bincount(doc, likely, minlength=n_docs) == 0)[doc]
+    part = likely + tied / np.maximum(np.bincount(doc, tied, minlength=n_docs), 1)[doc]
+    return part, np.bincount(doc, part * added, minlength=n_docs)
+
+
 def train_toxicity(documents: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()) -> ToxicityModel:
     """Learn from documents whose label ``toxic`` is 0 or 1 and that are not held out.
 
@@ -93,11 +108,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             logit = model.bias + np.bincount(sentence[at], model.weights[word], minlength=len(start))
             filled = np.bincount(sentence, minlength=len(start)) > 0
             background = np.logaddexp(0, model.bias)
-            added = np.maximum(np.logaddexp(0, logit) - background, 0)
-            # Of the sentences that are likelier harmless only the strongest counts, or a long text would gather enough of them.
-            strongest = np.zeros(len(texts))
-            np.maximum.at(strongest, doc, added)
-            evidence = np.maximum(np.bincount(doc, added * (logit >= 0), minlength=len(texts)), strongest)
+            _, evidence = gather_evidence(logit, model.bias, doc, len(texts))
             score = -np.expm1(-np.where(np.bincount(doc[filled], minlength=len(texts)) > 0, background + evidence, 0))
             offsets, data = text_bytes(texts)
             end = np.append(start[1:], len(data))
@@ -151,9 +162,10 @@ def _train(settings: TrainingSettings):
             bias = weights[-1]
             logit = bias + np.bincount(bag, weights[word], minlength=len(kept))
             background, chance = np.logaddexp(0, bias), np.exp(-np.logaddexp(0, -bias))
-            total = background + np.bincount(doc, np.maximum(np.logaddexp(0, logit) - background, 0), minlength=n_docs)
+            part, evidence = gather_evidence(logit, bias, doc, n_docs)
+            total = background + evidence
             slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 500)), 1.0) / n_docs
-            adds = slope[doc] * (logit >= bias)
+            adds = slope[doc] * part * (logit >= bias)
             pull = adds * np.exp(-np.logaddexp(0, -logit))
             slopes = np.append(
                 np.bincount(word, pull[bag], minlength=len(vocabulary)) + settings.shrinkage * weights[:-1],
