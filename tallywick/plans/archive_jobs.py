@@ -18,7 +18,8 @@ from tallywick.operators.dedupe import dedupe_archive_replays as _dedupe
 from tallywick.operators.ranking import top_n_per_group
 from tallywick.schema import DEFAULT_TOP_N, LONG_TOTALS_SCHEMA, STATE
 from tallywick.session import new_work_dir, use_utc
-from tallywick.sinks.archive import keep_partitions, read_archive
+from tallywick.sinks.archive import keep_partitions, read_archive, write_archive
+from tallywick.sinks.compaction import merge_days, read_merged_archive
 from tallywick.sinks.totals_store import TotalsStore
 from tallywick.sources.tables import table_path
 
@@ -147,11 +148,28 @@ def rebuild_totals_from_archive(spark: SparkSession, tables_dir: str, totals_roo
     return store.read(version)
 
 
-def replay_archive_batch_metrics(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The per-batch top-n state and city logs and the match log, recomputed from the archive."""
-    kept = _dedupe(_archive(spark, tables_dir))
+def archive_batch_metrics(archive: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The per-batch top-n state and city logs and the match log of an archive, one key per batch."""
+    kept = _dedupe(archive)
     keyed = top_n_per_group(keyed_metric_counts(kept, group=["batch_time"]), ["metric", "batch_time"], n)
     matches = gun_stolen_rows(match_counts(kept, ["batch_time"], require_id=True), group=["batch_time"])
     both = keyed.select("metric", "batch_time", "position", "name", "quantity").unionByName(matches)
     return both.select("metric", batch_text("batch_time").alias("batch_text"), "position", "name", "quantity")
 
+
+def replay_archive_batch_metrics(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The per-batch logs recomputed from the archive."""
+    return archive_batch_metrics(_archive(spark, tables_dir), n)
+
+
+def stream_archive_compaction(spark: SparkSession, tables_dir: str, days: Iterable[str] | None = None, root: str | None = None) -> DataFrame:
+    """Merge the files of an archive stored per batch, by default of all days; returns the archive as read back.
+
+    Without ``root``, the stored archive table is first laid out per batch in a new folder.
+    """
+    use_utc(spark)
+    if root is None:
+        root = new_work_dir(spark, "merged-archive")
+        write_archive(_archive(spark, tables_dir), root)
+    merge_days(spark, root, days)
+    return read_merged_archive(spark, root)

@@ -10,11 +10,11 @@ from tallywick.functions.keys import normalize_key
 from tallywick.functions.patterns import gun_status_matches, gun_status_present
 from tallywick.operators.batching import assign_batches
 from tallywick.operators.counts import count_by_key, key_column, match_counts
-from tallywick.operators.decode import DECODED_FLAG, bad_messages, decoded_records, flag_messages, reasons
+from tallywick.operators.decode import DECODED_FLAG, bad_messages, decoded_records, fail_on_bad, flag_messages, reasons
 from tallywick.operators.dedupe import dedupe_offsets
 from tallywick.operators.ranking import rank_all, top_n_per_group
 from tallywick.schema import DEFAULT_BATCH_SECONDS, DEFAULT_TOP_N, INCIDENT_COLUMNS, PLACE, STATE
-from tallywick.session import use_utc
+from tallywick.session import new_work_dir, use_utc
 from tallywick.sources.feed import read_feed
 from tallywick.sources.tables import read_table
 
@@ -64,9 +64,16 @@ def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded_records(_flagged(spark, tables_dir), keep=["feed_offset", "arrival_ts"])
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages that do not decode, unchanged, for inspection."""
-    return bad_messages(_flagged(spark, tables_dir))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, folder: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the messages that do not decode, unchanged, to a table of their own and read it back.
+
+    In strict mode the first such message fails the job instead.
+    """
+    flagged = _flagged(spark, tables_dir)
+    bad = bad_messages(fail_on_bad(flagged) if strict else flagged)
+    folder = folder or new_work_dir(spark, "set-aside")
+    bad.write.parquet(folder)
+    return spark.read.schema(bad.schema).parquet(folder)
 
 
 def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +95,46 @@ def late_rows_per_batch(spark: SparkSession, tables_dir: str, seconds: int = DEF
     return first.select(batch_text("batch_time").alias("batch_text"), "deliveries", (F.col("deliveries") - F.col("in_first")).alias("late_rows"))
 
 
+def stream_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the read log: messages read, the longest wait among them, and messages that had arrived but were read later.
+
+    A message counts where it was read first.  Messages are first counted per
+    micro-batch; only these counts, one row per micro-batch, are summed in order.
+    """
+    use_utc(spark)
+    log = read_table(spark, tables_dir, "feed_read_log")
+    runs = log.groupBy("micro_batch").agg(F.max("started_ts").alias("started_ts"))
+    in_order = Window.orderBy("micro_batch").rowsBetween(Window.unboundedPreceding, 0)
+    runs = runs.select("micro_batch", F.max("started_ts").over(in_order).alias("started_ts"))
+    arrived = read_feed(spark, tables_dir).groupBy("feed_offset").agg(F.min("arrival_ts").alias("arrival_ts"))
+    first = log.groupBy("feed_offset").agg(F.min("micro_batch").alias("micro_batch")).join(arrived, "feed_offset")
+    read = first.groupBy("micro_batch").agg(F.count("*").alias("messages_read"), F.min("arrival_ts").alias("oldest"))
+    # What is waiting when a micro-batch starts: all that arrived by then, less all that was read by then.  Arrivals are
+    # counted per instant and summed hour by hour.  A message stamped later than its own micro-batch's start never waits.
+    waits = first.join(runs.withColumnRenamed("micro_batch", "_run"), F.col("_run") == F.col("micro_batch")).drop("_run")
+    on_time = waits.where(F.col("arrival_ts") <= F.col("started_ts"))
+    events = (
+        on_time.groupBy(F.col("arrival_ts").alias("at")).agg(F.count("*").alias("n")).withColumn("micro_batch", F.lit(None).cast("bigint"))
+        .unionByName(runs.select(F.col("started_ts").alias("at"), F.lit(0).cast("bigint").alias("n"), "micro_batch"))
+        .withColumn("hour", F.date_trunc("hour", "at"))
+    )
+    within = Window.partitionBy("hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    hours = events.groupBy("hour").agg(F.sum("n").alias("n"))
+    before = hours.select("hour", (F.sum("n").over(Window.orderBy("hour")) - F.col("n")).alias("before"))
+    so_far = events.withColumn("so_far", F.sum("n").over(within)).where("micro_batch is not null").join(before, "hour")
+    arrivals = so_far.select("micro_batch", (F.col("so_far") + F.col("before")).alias("arrived"))
+    done = on_time.groupBy("micro_batch").agg(F.count("*").alias("on_time"))
+    rows = runs.join(read, "micro_batch", "left").join(arrivals, "micro_batch").join(done, "micro_batch", "left")
+    wait = F.floor((F.unix_micros("started_ts") - F.unix_micros("oldest")) / 1000)
+    return rows.select(
+        "micro_batch",
+        "started_ts",
+        F.coalesce("messages_read", F.lit(0)).cast("bigint").alias("messages_read"),
+        F.when(F.col("oldest").isNotNull(), F.greatest(wait, F.lit(0))).cast("bigint").alias("longest_wait_ms"),
+        (F.col("arrived") - F.coalesce(F.sum("on_time").over(in_order), F.lit(0))).cast("bigint").alias("backlog"),
+    )
+
+
 def assign_feed_batches(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """Each message's processing batch, labelled by the interval's end."""
     use_utc(spark)

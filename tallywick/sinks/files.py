@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.schema import INCIDENT_COLUMNS
+from tallywick.schema import FEED_COLUMNS, INCIDENT_COLUMNS
+from tallywick.sources.tables import has_files
 
 # to_json option that writes null fields as JSON null instead of dropping them.
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -40,3 +41,21 @@ def publish_messages(messages: DataFrame, fmt: str, options: dict[str, str]) ->
     The connector must be on the classpath; executors write in parallel.
     """
     messages.write.format(fmt).options(**options).save()
+
+
+def publish_to_folder(messages: DataFrame, folder: str, channel: str = "kinesis") -> None:
+    """Publish keyed messages once, as Parquet files of a feed that a stream can read.
+
+    Offsets are distinct but leave gaps.  A folder that was published completely stays as it is.
+    """
+    if has_files(messages.sparkSession, folder):
+        return
+    feed = messages.select(
+        F.monotonically_increasing_id().alias("feed_offset"),
+        F.lit(channel).alias("channel"),
+        F.col("key").alias("stream_key"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.current_timestamp().alias("arrival_ts"),
+        F.col("value").alias("payload"),
+    )
+    feed.select(*FEED_COLUMNS).write.mode("append").parquet(folder)

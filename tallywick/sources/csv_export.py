@@ -29,6 +29,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("lineSep", "\n")
         .option("inferSchema", False)
         .option("nullValue", None)
         .csv(path)
