@@ -45,8 +45,10 @@ def spread_by_batch(rows: DataFrame, rows_per_file: int | None = 100_000, extra:
     micro-batch replaying a week holds tens of thousands of small batches and
     would otherwise be packed into a single writing task.  A batch of more
     than ``rows_per_file`` rows is spread over several tasks; the salt is a
-    hash of the row, so a retried task sees the same rows.  ``rows_per_file``
-    None says that no batch has too many, which saves counting them.
+    hash of the row, so a retried task sees the same rows.  Only such batches are
+    listed, so the list is broadcast: a join by batch would first bring all rows
+    of a batch to one task.  ``rows_per_file`` None says that no batch has too
+    many, which saves counting them.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in PARTITION_COLUMNS + (extra or [])]
@@ -54,7 +56,7 @@ def spread_by_batch(rows: DataFrame, rows_per_file: int | None = 100_000, extra:
         return rows.repartition(n, *cols)
     sizes = rows.groupBy(F.col("batch_key").alias("_key")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files")).where("_files > 1")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce("_files", F.lit(1)))
-    return rows.join(sizes, F.col("batch_key") == F.col("_key"), "left").repartition(n, *cols, salt).select(*rows.columns)
+    return rows.join(F.broadcast(sizes), F.col("batch_key") == F.col("_key"), "left").repartition(n, *cols, salt).select(*rows.columns)
 
 
 def write_archive(rows: DataFrame, root: str, rows_per_file: int = 100_000) -> None:

@@ -10,6 +10,7 @@ from tallywick.operators.counts import keyed_metric_counts
 from tallywick.plans import stream_jobs
 from tallywick.plans.report_jobs import report_over_logs
 from tallywick.schema import METRIC_TABLES
+from tallywick.sinks.archive import spread_by_batch
 from tallywick.sources.feed import stream_feed
 from tallywick.streaming.pipeline import (
     MetricsSink,
@@ -223,3 +224,18 @@ def test_archive_round_trip_fields(spark, tmp_dir):
     assert norm(got) == norm(want)
     hours = archive.selectExpr("batch_date = date_format(batch_time, 'yyyy-MM-dd') AND batch_hour = hour(batch_time) AS ok")
     assert all(r.ok for r in hours.collect())
+
+
+def test_rows_of_one_large_batch_never_meet_in_one_task(spark):
+    texts = [F.lit("x").alias(c) for c in ("batch_date", "batch_hour", "batch_key")]
+    rows = spark.range(0, 4000, 1, 4).select("id", *texts)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        spread = spread_by_batch(rows, rows_per_file=100)
+        plan = spread._jdf.queryExecution().executedPlan().toString()
+        parts = Counter(r.p for r in spread.select(F.spark_partition_id().alias("p")).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert sum(parts.values()) == 4000 and len(parts) > 4
