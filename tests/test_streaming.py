@@ -226,6 +226,24 @@ def test_archive_round_trip_fields(spark, tmp_dir):
     assert all(r.ok for r in hours.collect())
 
 
+def test_a_full_folder_is_read_in_several_micro_batches(spark, tmp_dir):
+    watched = os.path.join(tmp_dir, "watched")
+    os.makedirs(watched)
+    for i in range(5):  # incidents made up for the test, 10 seconds apart
+        path = os.path.join(watched, f"{i}.json")
+        with open(path, "w") as f:
+            f.write(f'{{"incident_id": {i}, "state": "Ohio", "city_or_county": "Akron", "gun_stolen": "0::Stolen"}}\n')
+        os.utime(path, (1_772_409_600 + 10 * i,) * 2)
+    got = {}
+    for files in (2, 5):
+        root = os.path.join(tmp_dir, f"out-{files}")
+        got[files] = rows_of(stream_jobs.file_stream_batch_metrics(spark, watched, root=root, max_files_per_trigger=files))
+        micro_batches = [f for f in os.listdir(f"{root}/_checkpoint/commits") if f.isdigit()]
+        assert len(micro_batches) == -(-5 // files)
+    assert got[2] == got[5]
+    assert sum(n for metric, *_, n in got[2] if metric == "state") == 5
+
+
 def test_rows_of_one_large_batch_never_meet_in_one_task(spark):
     texts = [F.lit("x").alias(c) for c in ("batch_date", "batch_hour", "batch_key")]
     rows = spark.range(0, 4000, 1, 4).select("id", *texts)
